@@ -213,3 +213,123 @@ def tower_region_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def unregistered_towers(spark: SparkSession, folder: str) -> DataFrame:
     return master.unregistered_towers(batch(spark, folder).silver, read_table(spark, folder, "towers"))
+
+
+# ---- warehouse jobs -----------------------------------------------------------
+
+def _fresh_warehouse(spark: SparkSession):
+    from feedline.plans.sizing import scratch_folder
+    from feedline.plans.warehouse import Warehouse
+
+    return Warehouse(scratch_folder(spark, "warehouse"))
+
+
+def _full_load(spark: SparkSession, folder: str, **kwargs):
+    from feedline.plans.daily import load_run_dates
+
+    landing = read_landing_tables(spark, folder)
+    warehouse = _fresh_warehouse(spark)
+    result = load_run_dates(spark, landing, warehouse, **kwargs)
+    return landing, warehouse, result
+
+
+def _dates(values) -> list:
+    from datetime import date
+
+    return [date.fromisoformat(v) if isinstance(v, str) else v for v in values]
+
+
+def bronze_ingest(spark: SparkSession, folder: str, run_dates: list[str] | None = None) -> DataFrame:
+    """Land the deliveries of ``run_dates`` (default all) in bronze and return bronze."""
+    from feedline.plans.daily import LoadResult, land_bronze, run_dates_of
+    from feedline.plans.warehouse import read_layer
+
+    landing = read_landing_tables(spark, folder)
+    warehouse = _fresh_warehouse(spark)
+    dates = run_dates or run_dates_of(landing)
+    batch_ = FeedBatch(landing, run_dates=dates)
+    land_bronze(spark, batch_, warehouse, "bronze", LoadResult("bronze", dates, []))
+    return read_layer(spark, warehouse.bronze).select(
+        "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength",
+        "data_volume_mb", "_source_file", "_ingested_at", "_run_date",
+    )
+
+
+def raw_to_gold_daily_run(spark: SparkSession, folder: str, run_dates: list[str] | None = None) -> DataFrame:
+    """The daily run over ``run_dates`` (default all): daily gold of the touched event dates."""
+    from feedline.plans.warehouse import read_layer
+
+    _, warehouse, result = _full_load(spark, folder, run_dates=run_dates)
+    return read_layer(spark, warehouse.gold_daily).where(
+        F.col("event_date").isin(_dates(result.event_dates))
+    ).select(*gold.DAILY_COLUMNS)
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery and return the silver table as written."""
+    from feedline.plans.warehouse import read_layer
+
+    _, warehouse, _ = _full_load(spark, folder)
+    return read_layer(spark, warehouse.silver).select(*refine.SILVER_COLUMNS)
+
+
+def gold_build(spark: SparkSession, folder: str, event_dates: list[str] | None = None) -> DataFrame:
+    """Rebuild gold and reports for ``event_dates`` (default every silver date) from silver."""
+    from feedline.plans.daily import LoadResult, refresh_gold, write_reports
+    from feedline.plans.warehouse import read_layer
+
+    _, warehouse, result = _full_load(spark, folder)
+    silver = read_layer(spark, warehouse.silver)
+    dates = _dates(event_dates) if event_dates is not None else sorted(
+        r[0] for r in silver.select("event_date").distinct().collect()
+    )
+    refresh_gold(spark, warehouse, dates, TOWER_FEED, result.run_id, LoadResult(result.run_id, [], dates))
+    write_reports(spark, warehouse, dates)
+    return read_layer(spark, warehouse.gold_daily).where(F.col("event_date").isin(dates)).select(
+        *gold.DAILY_COLUMNS
+    )
+
+
+def daily_csv_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, write the reports, and read every report line back."""
+    from feedline.plans.reports import read_reports
+
+    _, warehouse, _ = _full_load(spark, folder)
+    return read_reports(spark, warehouse)
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each layer's non-empty partitions, as observed by a full load's writes."""
+    from feedline.plans.warehouse import read_row_counts
+
+    _, warehouse, result = _full_load(spark, folder)
+    return (
+        read_row_counts(spark, warehouse)
+        .where((F.col("run_id") == result.run_id) & (F.col("rows") > 0))
+        .select("layer", "partition", "rows")
+    )
+
+
+def validation_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation events appended by one full load."""
+    from feedline.plans.warehouse import read_events
+
+    _, warehouse, result = _full_load(spark, folder)
+    return read_events(spark, warehouse).where(F.col("run_id") == result.run_id)
+
+
+def backfill_run_dates(
+    spark: SparkSession, folder: str,
+    first: str = DEFAULT_FIRST_RUN_DATE, last: str = DEFAULT_LAST_RUN_DATE,
+) -> DataFrame:
+    """Load a range of run dates in one job and report each date's outcome."""
+    from feedline.plans.backfill import backfill
+
+    return backfill(spark, read_landing_tables(spark, folder), _fresh_warehouse(spark), first, last)
+
+
+def restart_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a full load after silver, rerun it, and count every table."""
+    from feedline.plans.backfill import restart_drill
+
+    return restart_drill(spark, read_landing_tables(spark, folder), _fresh_warehouse(spark))
