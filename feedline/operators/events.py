@@ -22,7 +22,10 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("details", T.MapType(T.StringType(), T.StringType())),
 ])
 
-_EMPTY = F.create_map().cast("map<string,string>")
+
+
+def _empty() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def _text(c: str | Column) -> Column:
@@ -32,7 +35,7 @@ def _text(c: str | Column) -> Column:
 
 def _details(**pairs: Column) -> Column:
     if not pairs:
-        return _EMPTY
+        return _empty()
     items = []
     for k, v in pairs.items():
         items += [F.lit(k), v]
@@ -68,7 +71,7 @@ def validation_events(batch, run_id: str, ts) -> DataFrame:
         F.when(F.col("header_status") == "FAIL",
                _details(missing=F.to_json("missing"), extra=F.to_json("extra")))
         .when(F.col("header_status") == "WARN", _details(extra=F.to_json("extra")))
-        .otherwise(_EMPTY),
+        .otherwise(_empty()),
     )
     rejected = _event(
         batch.reject_counts.join(dates, "delivery_id"), "row_checks", F.lit("REJECTED"),

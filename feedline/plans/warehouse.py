@@ -149,8 +149,11 @@ def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
         return spark.createDataFrame([], layer.schema)
     reader = spark.read.schema(layer.schema).option("basePath", layer.path)
     if layer.fmt == "csv":
-        return reader.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-            .option("ignoreTrailingWhiteSpace", False).csv(layer.path)
+        # An unquoted empty field is NULL and a quoted one ("") the empty string:
+        # the NULL marker is set to a character that never occurs in the files.
+        return (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0001")
+                .option("emptyValue", "").csv(layer.path))
     return reader.parquet(layer.path)
 
 
@@ -163,7 +166,7 @@ def _writer(df: DataFrame, layer: Layer):
     if layer.fmt == "csv":
         # Values are written exactly as delivered: no trimming, NULL kept distinct from ''.
         w = (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-             .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""'))
+             .option("ignoreTrailingWhiteSpace", False))
     return w.format(layer.fmt).partitionBy(layer.partition)
 
 
