@@ -333,3 +333,43 @@ def restart_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
     from feedline.plans.backfill import restart_drill
 
     return restart_drill(spark, read_landing_tables(spark, folder), _fresh_warehouse(spark))
+
+
+def withdraw_bad_delivery(spark: SparkSession, folder: str, delivery_ids: list[int] | None = None) -> DataFrame:
+    """Load everything, withdraw ``delivery_ids`` and return the rebuilt daily rows of the touched dates.
+
+    Without ids, the accepted delivery with the highest rejected share (ties
+    to the higher id) is withdrawn: the one a team would suspect first.
+    """
+    from feedline.plans.repairs import withdraw_deliveries
+    from feedline.plans.warehouse import read_layer
+
+    landing, warehouse, _ = _full_load(spark, folder)
+    if delivery_ids is None:
+        b = FeedBatch(landing)
+        worst = b.gate.where("passed").orderBy(F.col("fraction").desc_nulls_last(), F.col("delivery_id").desc()).limit(1)
+        delivery_ids = [r[0] for r in worst.select("delivery_id").collect()]
+    result = withdraw_deliveries(spark, landing, warehouse, delivery_ids)
+    return read_layer(spark, warehouse.gold_daily).where(
+        F.col("event_date").isin(_dates(result.event_dates))
+    ).select(*gold.DAILY_COLUMNS)
+
+
+def late_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, merge the late corrections, and return silver after the merge."""
+    from feedline.plans.repairs import merge_corrections
+    from feedline.plans.warehouse import read_layer
+
+    _, warehouse, _ = _full_load(spark, folder)
+    merge_corrections(spark, warehouse, read_table(spark, folder, "corrections"))
+    return read_layer(spark, warehouse.silver).select(*refine.SILVER_COLUMNS)
+
+
+def quarantine_replay(
+    spark: SparkSession, folder: str, signal_min: float = -120.0, signal_max: float = -30.0
+) -> DataFrame:
+    """Load everything, replay quarantined rows under the given signal bounds, return those published."""
+    from feedline.plans.repairs import replay_quarantine
+
+    landing, warehouse, _ = _full_load(spark, folder)
+    return replay_quarantine(spark, landing, warehouse, signal_min, signal_max)

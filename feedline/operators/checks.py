@@ -17,15 +17,18 @@ from feedline.functions import trim_spaces
 
 
 def delivery_region_profile(annotated: DataFrame) -> DataFrame:
-    """One pass over checked rows, grouped by delivery and (valid rows') region.
+    """One pass over checked rows, grouped by delivery, valid rows' region and reason.
 
-    Rejected rows fall into the group with a NULL region. From this small
-    table come the row-check counts, the gate and the volume statistics.
+    Valid rows group by trimmed region (reason ''); rejected rows by reason
+    (region NULL). From this small table come the row-check counts, the
+    rejected counts per reason, the gate and the volume statistics.
     """
     valid = F.col("is_valid")
     vol = F.when(valid, F.col("data_volume_mb_t"))
     return annotated.groupBy(
-        "delivery_id", F.when(valid, trim_spaces("region")).alias("region")
+        "delivery_id",
+        F.when(valid, trim_spaces("region")).alias("region"),
+        F.col("reason"),
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~valid).alias("rejected_rows"),
@@ -71,10 +74,13 @@ def rejected_fraction_gate(summary: DataFrame, contract: FeedContract = TOWER_FE
     )
 
 
-def reject_counts_by_reason(rejected: DataFrame) -> DataFrame:
-    """Rejected rows per delivery and distinct reason string."""
-    return rejected.groupBy("delivery_id", "run_date", "reason").agg(
-        F.count(F.lit(1)).alias("rows")
+def reject_counts_by_reason(profile: DataFrame, processed: DataFrame) -> DataFrame:
+    """Rejected rows per delivery and distinct reason string (from the profile)."""
+    return (
+        profile.where(F.col("reason") != "")
+        .groupBy("delivery_id", "reason").agg(F.sum("rows").cast("bigint").alias("rows"))
+        .join(processed.select("delivery_id", "run_date"), "delivery_id")
+        .select("delivery_id", "run_date", "reason", "rows")
     )
 
 
@@ -82,13 +88,7 @@ def region_volume_stats(profile: DataFrame, accepted: DataFrame) -> DataFrame:
     """Mean and sample deviation of volume per accepted delivery and trimmed region."""
     return profile.where(F.col("region").isNotNull()).join(
         accepted.select("delivery_id"), "delivery_id", "left_semi"
-    ).select(
-        "delivery_id",
-        "region",
-        (F.col("rows") - F.col("rejected_rows")).alias("rows"),
-        "mean_volume",
-        "stddev_volume",
-    )
+    ).select("delivery_id", "region", "rows", "mean_volume", "stddev_volume")
 
 
 def zscore(volume: str, mean: str, stddev: str):
@@ -112,9 +112,20 @@ def flag_volume_anomalies(valid: DataFrame, stats: DataFrame, contract: FeedCont
     )
 
 
-def duplicate_surplus_count(valid: DataFrame, accepted: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+def key_profile(flagged: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+    """Copies and flagged copies per delivery and measurement key.
+
+    The duplicate, multi-region and anomaly checks all read this one
+    aggregate, so in a single plan Spark shuffles the valid rows once for
+    the three of them.
+    """
+    return flagged.groupBy("delivery_id", *contract.key).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if("is_volume_anomaly").alias("flagged")
+    )
+
+
+def duplicate_surplus_count(per_key: DataFrame, accepted: DataFrame) -> DataFrame:
     """Surplus copies of measurement keys within each accepted delivery."""
-    per_key = valid.groupBy("delivery_id", *contract.key).agg(F.count(F.lit(1)).alias("copies"))
     counts = per_key.groupBy("delivery_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")
     )
@@ -126,11 +137,10 @@ def duplicate_surplus_count(valid: DataFrame, accepted: DataFrame, contract: Fee
     ).withColumn("status", F.when(F.col("duplicate_rows") > 0, "WARN").otherwise("PASS"))
 
 
-def multi_region_towers(valid: DataFrame, accepted: DataFrame) -> DataFrame:
+def multi_region_towers(per_key: DataFrame, accepted: DataFrame) -> DataFrame:
     """Towers reporting from two or more distinct (trimmed) regions within a delivery."""
-    pairs = valid.select("delivery_id", "tower_id", "region").distinct()
     towers = (
-        pairs.groupBy("delivery_id", "tower_id").agg(F.count(F.lit(1)).alias("regions"))
+        per_key.groupBy("delivery_id", "tower_id").agg(F.count_distinct("region").alias("regions"))
         .where(F.col("regions") > 1)
         .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))
     )
@@ -140,9 +150,9 @@ def multi_region_towers(valid: DataFrame, accepted: DataFrame) -> DataFrame:
     ).withColumn("status", F.when(F.col("towers_in_multiple_regions") > 0, "WARN").otherwise("PASS"))
 
 
-def anomaly_count(flagged: DataFrame, accepted: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+def anomaly_count(per_key: DataFrame, accepted: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
     """Volume outliers per accepted delivery, with the threshold used."""
-    counts = flagged.groupBy("delivery_id").agg(F.count_if("is_volume_anomaly").alias("n"))
+    counts = per_key.groupBy("delivery_id").agg(F.sum("flagged").alias("n"))
     return accepted.select("delivery_id").join(counts, "delivery_id", "left").select(
         "delivery_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("anomalous_rows"),

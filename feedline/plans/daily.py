@@ -32,6 +32,7 @@ from feedline.plans.warehouse import (
     append_events,
     log_row_counts,
     read_layer,
+    read_withdrawn,
     replace_partitions,
 )
 from feedline.sources.landing import Landing
@@ -101,13 +102,21 @@ def rebuild_silver_and_gold(
     result: LoadResult,
     exclude: list[int] | None = None,
     stop_after: str | None = None,
+    loaded: FeedBatch | None = None,
 ) -> None:
-    """Rebuild silver, gold and reports for ``event_dates`` from bronze."""
+    """Rebuild silver, gold and reports for ``event_dates`` from bronze.
+
+    When every contributing run date was just loaded by ``loaded``, its plan
+    (whose profile is already materialised) is reused instead of rereading
+    the same rows from bronze.
+    """
     if not event_dates:
         return
     pairs = read_layer(spark, warehouse.pairs)
     contributing = _collect_dates(pairs.where(F.col("event_date").isin(event_dates)), "_run_date")
-    if contributing:
+    if contributing and loaded is not None and set(contributing) <= set(loaded.run_dates or []):
+        silver = loaded.silver.where(F.col("event_date").isin(event_dates))
+    elif contributing:
         source = FeedBatch(
             bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
             exclude=exclude, ingested_at=ingested_at,
@@ -115,9 +124,8 @@ def rebuild_silver_and_gold(
         silver = source.silver.where(F.col("event_date").isin(event_dates))
     else:
         silver = spark.createDataFrame([], warehouse.silver.schema)
-    counts = replace_partitions(silver, warehouse.silver, event_dates)
-    result.row_counts["silver"] = counts
-    log_row_counts(spark, warehouse, run_id, "silver", counts)
+    silver = reapply_corrections(spark, warehouse, silver, contract, event_dates)
+    result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
     _maybe_stop(stop_after, "silver")
     refresh_gold(spark, warehouse, event_dates, contract, run_id, result)
     _maybe_stop(stop_after, "gold")
@@ -125,14 +133,24 @@ def rebuild_silver_and_gold(
     _maybe_stop(stop_after, "reports")
 
 
+def reapply_corrections(spark, warehouse, silver, contract, event_dates):
+    """Apply the corrections merged earlier to rebuilt silver rows, so reloads keep them."""
+    from feedline.operators.corrections import apply_corrections, corrections_on
+    from feedline.plans.warehouse import _exists
+
+    path = warehouse.applied("corrections")
+    if not _exists(spark, path):
+        return silver
+    applied = corrections_on(spark.read.parquet(path), event_dates)
+    return apply_corrections(silver, applied, contract, applied_at=None)
+
+
 def refresh_gold(spark, warehouse, event_dates, contract, run_id, result) -> None:
     silver = read_layer(spark, warehouse.silver).where(F.col("event_date").isin(event_dates))
     hourly = gold.region_hourly_metrics(silver, contract)
     daily = gold.region_daily_summary(silver, contract)
     for layer, df in ((warehouse.gold_hourly, hourly), (warehouse.gold_daily, daily)):
-        counts = replace_partitions(df, layer, event_dates)
-        result.row_counts[layer.name] = counts
-        log_row_counts(spark, warehouse, run_id, layer.name, counts)
+        result.row_counts[layer.name] = replace_partitions(df, layer, event_dates)
 
 
 def write_reports(spark: SparkSession, warehouse: Warehouse, event_dates: list) -> None:
@@ -186,13 +204,12 @@ def land_bronze(
         "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
         "_source_file", batch.ingested_at_column().alias("_ingested_at"), "_run_date",
     )
-    counts = replace_partitions(bronze, warehouse.bronze, dates)
-    result.row_counts["bronze"] = counts
-    log_row_counts(spark, warehouse, run_id, "bronze", counts)
-    touched = set(_collect_dates(old_pairs, "event_date"))
+    touched = _collect_dates(
+        old_pairs.select("event_date").unionByName(new_pairs.select("event_date")), "event_date"
+    )
+    result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, dates)
     replace_partitions(new_pairs, warehouse.pairs, dates)
-    touched |= set(_collect_dates(read_layer(spark, warehouse.pairs).where(F.col("_run_date").isin(dates)), "event_date"))
-    return sorted(touched)
+    return touched
 
 
 def check_deliveries(
@@ -200,9 +217,9 @@ def check_deliveries(
     stop_after: str | None = None,
 ) -> None:
     """Write the quarantine of the batch's run dates, append its events, note failures."""
-    counts = replace_partitions(batch.quarantine, warehouse.quarantine, batch.run_dates)
-    result.row_counts["quarantine"] = counts
-    log_row_counts(spark, warehouse, run_id, "quarantine", counts)
+    result.row_counts["quarantine"] = replace_partitions(
+        batch.quarantine, warehouse.quarantine, batch.run_dates
+    )
     _maybe_stop(stop_after, "quarantine")
     append_events(validation_events(batch, run_id, batch.ingested_at), warehouse)
     result.failed = failed_deliveries(batch)
@@ -218,9 +235,13 @@ def load_run_dates(
     raise_on_failure: bool = False,
     stop_after: str | None = None,
     run_id: str | None = None,
+    exclude: list[int] | None = None,
 ) -> LoadResult:
     """Take run dates (``yyyyMMdd``) from landing to gold in one job.
 
+    Deliveries withdrawn earlier (kept in the warehouse state) and ``exclude``
+    are treated as never having arrived.
+
     Deliveries failing a file, header or gate check are reported in the
     result (or raised as ``DeliveriesFailed``) after the others are published.
     """
@@ -229,14 +250,22 @@ def load_run_dates(
     ingested_at = datetime.now(timezone.utc).replace(microsecond=0)
     dates = sorted(set(run_dates)) if run_dates is not None else run_dates_of(landing, contract)
     result = LoadResult(run_id, dates, [])
-    batch = FeedBatch(landing, contract, run_dates=dates, ingested_at=ingested_at)
+    excluded = sorted(set(read_withdrawn(spark, warehouse)) | set(exclude or []))
+    batch = FeedBatch(landing, contract, run_dates=dates, ingested_at=ingested_at, exclude=excluded)
     result.event_dates = land_bronze(spark, batch, warehouse, run_id, result)
-    _maybe_stop(stop_after, "bronze")
-    check_deliveries(spark, batch, warehouse, run_id, result, stop_after)
-    rebuild_silver_and_gold(
-        spark, landing, warehouse, result.event_dates, contract, run_id, ingested_at, result,
-        stop_after=stop_after,
-    )
+    try:
+        _maybe_stop(stop_after, "bronze")
+        check_deliveries(spark, batch, warehouse, run_id, result, stop_after)
+    except LoadInterrupted:
+        flush_row_counts(spark, warehouse, result)
+        raise
+    try:
+        rebuild_silver_and_gold(
+            spark, landing, warehouse, result.event_dates, contract, run_id, ingested_at, result,
+            exclude=excluded, stop_after=stop_after, loaded=batch,
+        )
+    finally:
+        flush_row_counts(spark, warehouse, result)
     if result.failed:
         log.warning("%d deliveries failed their checks", len(result.failed))
         if raise_on_failure:
@@ -244,6 +273,13 @@ def load_run_dates(
     return result
 
 
+def flush_row_counts(spark: SparkSession, warehouse: Warehouse, result: LoadResult) -> None:
+    """Log every count observed by this load's writes in one small append."""
+    rows = [(result.run_id, layer, p, int(n))
+            for layer, counts in result.row_counts.items() for p, n in sorted(counts.items())]
+    log_row_counts(spark, warehouse, result.run_id, rows)
+
+
 def failed_deliveries(batch: FeedBatch) -> list[dict]:
     """Landed deliveries stopped by the header or the gate (one small row each)."""
     header = batch.landed_deliveries.where(F.col("header_status") == "FAIL").select(

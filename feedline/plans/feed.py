@@ -64,20 +64,32 @@ class FeedBatch:
 
     @cached_property
     def all_checks(self) -> DataFrame:
-        """File-level verdicts of every delivery row (current or not)."""
-        deliveries = self.landing.deliveries
+        """File-level verdicts of every delivery row (current or not).
+
+        Withdrawn deliveries (``exclude``) are removed after the current
+        upload of each path is chosen, so withdrawing a current upload does
+        not bring back the one it superseded.
+        """
+        checks = dlv.delivery_checks(self.landing.deliveries, self.contract)
         if self.exclude:
-            deliveries = deliveries.where(~F.col("delivery_id").isin(self.exclude))
-        return dlv.delivery_checks(deliveries, self.contract)
+            checks = checks.where(~F.col("delivery_id").isin(self.exclude))
+        return checks
+
+    @cached_property
+    def _checks_table(self) -> tuple[DataFrame, bool]:
+        # One row per file: written once so every later plan reads a small
+        # table instead of re-deriving the verdicts, and measured before it
+        # is broadcast.
+        if not self.materialize:
+            return self.all_checks, False
+        return sized_broadcast(self.all_checks, "manifest")
 
     @property
     def checks(self) -> DataFrame:
-        return self.all_checks
+        return self._checks_table[0]
 
     def _manifest_side(self, df: DataFrame) -> DataFrame:
-        # The manifest holds one row per file: the planner sizes it from its
-        # Parquet files and broadcasts it only under the broadcast threshold.
-        return df
+        return F.broadcast(df) if self._checks_table[1] else df
 
     def _in_scope(self, df: DataFrame) -> DataFrame:
         if self.run_dates is None:
@@ -156,7 +168,7 @@ class FeedBatch:
 
     @cached_property
     def reject_counts(self) -> DataFrame:
-        return chk.reject_counts_by_reason(self.rejected)
+        return chk.reject_counts_by_reason(self.profile, self.processed)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -181,17 +193,21 @@ class FeedBatch:
             "signal_strength", "data_volume_mb", "run_date",
         )
 
+    @cached_property
+    def key_profile(self) -> DataFrame:
+        return chk.key_profile(self.flagged, self.contract)
+
     @cached_property
     def duplicates(self) -> DataFrame:
-        return chk.duplicate_surplus_count(self.valid, self.accepted, self.contract)
+        return chk.duplicate_surplus_count(self.key_profile, self.accepted)
 
     @cached_property
     def multi_region(self) -> DataFrame:
-        return chk.multi_region_towers(self.valid, self.accepted)
+        return chk.multi_region_towers(self.key_profile, self.accepted)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return chk.anomaly_count(self.flagged, self.accepted, self.contract)
+        return chk.anomaly_count(self.key_profile, self.accepted, self.contract)
 
     # ---- silver -----------------------------------------------------------
 

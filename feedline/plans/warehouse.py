@@ -135,6 +135,10 @@ class Warehouse:
     def applied(self, name: str) -> str:
         return self._p("state", name)
 
+    @property
+    def withdrawn(self) -> str:
+        return self._p("state", "withdrawn_deliveries")
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -211,9 +215,8 @@ def read_events(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).json(warehouse.events)
 
 
-def log_row_counts(spark: SparkSession, warehouse: Warehouse, run_id: str, layer: str, counts: dict[str, int]) -> None:
-    """Record the observed counts of one write (a handful of rows per partition written)."""
-    rows = [(run_id, layer, p, int(n)) for p, n in sorted(counts.items())]
+def log_row_counts(spark: SparkSession, warehouse: Warehouse, run_id: str, rows: list[tuple]) -> None:
+    """Record observed counts: one row per (layer, partition) written, a few per date."""
     if rows:
         spark.createDataFrame(rows, ROW_COUNT_SCHEMA).write.mode("append").json(warehouse.row_counts)
 
@@ -222,3 +225,17 @@ def read_row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     if not _exists(spark, warehouse.row_counts):
         return spark.createDataFrame([], ROW_COUNT_SCHEMA)
     return spark.read.schema(ROW_COUNT_SCHEMA).json(warehouse.row_counts)
+
+
+WITHDRAWN_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("run_id", T.StringType()),
+    T.StructField("withdrawn_at", T.TimestampType()),
+])
+
+
+def read_withdrawn(spark: SparkSession, warehouse: Warehouse) -> list[int]:
+    """Ids of withdrawn deliveries (a short list kept as state)."""
+    if not _exists(spark, warehouse.withdrawn):
+        return []
+    return sorted(r[0] for r in spark.read.schema(WITHDRAWN_SCHEMA).json(warehouse.withdrawn)
+                  .select("delivery_id").distinct().collect())
