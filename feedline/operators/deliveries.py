@@ -91,7 +91,9 @@ def header_drift_check(deliveries: DataFrame, contract: FeedContract = TOWER_FEE
     )
 
 
-def delivery_checks(deliveries: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+def delivery_checks(
+    deliveries: DataFrame, contract: FeedContract = TOWER_FEED, each_current: bool = False
+) -> DataFrame:
     """The manifest with every file-level verdict, one row per delivery.
 
     Adds ``base_name``, ``folder``, ``run_date_text`` (the name's digits),
@@ -99,9 +101,13 @@ def delivery_checks(deliveries: DataFrame, contract: FeedContract = TOWER_FEED)
     ``missing``, ``extra`` and ``is_processed`` (current, named correctly and
     with a header that names every required column).
     """
-    current = redelivery_replacement(deliveries).select(
-        F.col("current_delivery_id").alias("delivery_id"), F.lit(True).alias("is_current")
-    )
+    if each_current:
+        # Judge every upload on its own, as when it arrived.
+        current = deliveries.select("delivery_id", F.lit(True).alias("is_current"))
+    else:
+        current = redelivery_replacement(deliveries).select(
+            F.col("current_delivery_id").alias("delivery_id"), F.lit(True).alias("is_current")
+        )
     name = base_name("file_path")
     digits = run_date_digits(name, contract.file_name_pattern)
     header = header_columns()

@@ -61,7 +61,7 @@ def validation_events(batch, run_id: str, ts) -> DataFrame:
     checks.
     """
     current = batch.checks.where("is_current")
-    if batch.run_dates is not None:
+    if batch.run_dates is not None and not batch.each_current:
         current = current.where(F.col("run_date_text").isin(batch.run_dates))
     dates = batch.checks.select("delivery_id", "run_date_text")
     naming = _event(current, "file_naming", F.col("name_status"), _details(file=F.col("base_name")))

@@ -214,14 +214,17 @@ def land_bronze(
 
 def check_deliveries(
     spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult,
-    stop_after: str | None = None,
+    stop_after: str | None = None, write_events=None,
 ) -> None:
     """Write the quarantine of the batch's run dates, append its events, note failures."""
     result.row_counts["quarantine"] = replace_partitions(
         batch.quarantine, warehouse.quarantine, batch.run_dates
     )
     _maybe_stop(stop_after, "quarantine")
-    append_events(validation_events(batch, run_id, batch.ingested_at), warehouse)
+    if write_events is None:
+        append_events(validation_events(batch, run_id, batch.ingested_at), warehouse)
+    else:
+        write_events(run_id, batch.ingested_at)
     result.failed = failed_deliveries(batch)
     _maybe_stop(stop_after, "events")
 
@@ -236,6 +239,7 @@ def load_run_dates(
     stop_after: str | None = None,
     run_id: str | None = None,
     exclude: list[int] | None = None,
+    write_events=None,
 ) -> LoadResult:
     """Take run dates (``yyyyMMdd``) from landing to gold in one job.
 
@@ -255,7 +259,7 @@ def load_run_dates(
     result.event_dates = land_bronze(spark, batch, warehouse, run_id, result)
     try:
         _maybe_stop(stop_after, "bronze")
-        check_deliveries(spark, batch, warehouse, run_id, result, stop_after)
+        check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events)
     except LoadInterrupted:
         flush_row_counts(spark, warehouse, result)
         raise

@@ -48,6 +48,7 @@ class FeedBatch:
         exclude: list[int] | None = None,
         ingested_at: datetime | None = None,
         materialize: bool = True,
+        each_current: bool = False,
     ):
         self.landing = landing
         self.contract = contract or landing.contract or TOWER_FEED
@@ -55,6 +56,7 @@ class FeedBatch:
         self.exclude = sorted(set(int(x) for x in exclude)) if exclude else []
         self.ingested_at = ingested_at or datetime.now(timezone.utc).replace(microsecond=0)
         self.materialize = materialize
+        self.each_current = each_current
 
     @property
     def spark(self):
@@ -70,7 +72,7 @@ class FeedBatch:
         upload of each path is chosen, so withdrawing a current upload does
         not bring back the one it superseded.
         """
-        checks = dlv.delivery_checks(self.landing.deliveries, self.contract)
+        checks = dlv.delivery_checks(self.landing.deliveries, self.contract, self.each_current)
         if self.exclude:
             checks = checks.where(~F.col("delivery_id").isin(self.exclude))
         return checks
