@@ -373,3 +373,29 @@ def quarantine_replay(
 
     landing, warehouse, _ = _full_load(spark, folder)
     return replay_quarantine(spark, landing, warehouse, signal_min, signal_max)
+
+
+def small_file_compaction(spark: SparkSession, folder: str, layer: str = "bronze") -> DataFrame:
+    """Load everything, compact ``layer`` ('bronze' or 'silver') and return rows per partition."""
+    from feedline.plans.compaction import compact_layer
+
+    _, warehouse, _ = _full_load(spark, folder)
+    return compact_layer(spark, warehouse, layer)
+
+
+def dq_alarm_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms from the validation events of every current delivery."""
+    from datetime import datetime, timezone
+
+    from feedline.operators.events import validation_events
+    from feedline.operators.monitoring import dq_alarms
+
+    events = validation_events(batch(spark, folder), "alarms", datetime.now(timezone.utc))
+    return dq_alarms(events)
+
+
+def gold_publish_sla(spark: SparkSession, folder: str, due_hours_after_event_date: int = 36) -> DataFrame:
+    """Per event date: when its gold can be final and whether that misses the due time."""
+    from feedline.operators.monitoring import gold_publish_sla as sla
+
+    return sla(batch(spark, folder), due_hours_after_event_date)
