@@ -390,7 +390,7 @@ def dq_alarm_feed(spark: SparkSession, folder: str) -> DataFrame:
     from feedline.operators.events import validation_events
     from feedline.operators.monitoring import dq_alarms
 
-    events = validation_events(batch(spark, folder), "alarms", datetime.now(timezone.utc))
+    events = validation_events(batch(spark, folder), "alarms", datetime.now(timezone.utc), True)
     return dq_alarms(events)
 
 

@@ -214,7 +214,7 @@ def land_bronze(
 
 def check_deliveries(
     spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult,
-    stop_after: str | None = None, write_events=None,
+    stop_after: str | None = None, write_events=None, include_misnamed: bool = False,
 ) -> None:
     """Write the quarantine of the batch's run dates, append its events, note failures."""
     result.row_counts["quarantine"] = replace_partitions(
@@ -222,7 +222,7 @@ def check_deliveries(
     )
     _maybe_stop(stop_after, "quarantine")
     if write_events is None:
-        append_events(validation_events(batch, run_id, batch.ingested_at), warehouse)
+        append_events(validation_events(batch, run_id, batch.ingested_at, include_misnamed), warehouse)
     else:
         write_events(run_id, batch.ingested_at)
     result.failed = failed_deliveries(batch)
@@ -259,7 +259,8 @@ def load_run_dates(
     result.event_dates = land_bronze(spark, batch, warehouse, run_id, result)
     try:
         _maybe_stop(stop_after, "bronze")
-        check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events)
+        check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events,
+                         include_misnamed=run_dates is None)
     except LoadInterrupted:
         flush_row_counts(spark, warehouse, result)
         raise
