@@ -36,15 +36,19 @@ def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-spread a scan that arrived in fewer splits than the cluster has cores.
 
     A file stored as one row group scans as a single task however large it
-    is; spreading it lets the per-row parsing run on every core. A scan with
-    enough splits (the normal case at scale) is returned unchanged, with no
-    shuffle.
+    is, and filters pushed into that scan run there too. Such a table is
+    rewritten once, hash-spread into one file per core, in the checkpoint
+    folder; later scans read it in parallel. A scan with enough splits (the
+    normal case at scale) is returned unchanged, with no extra pass.
     """
+    from feedline.plans.sizing import materialize
+
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    table, _ = materialize(df.repartition(cores, *keys), "spread")
+    return table
 
 
 def read_landing_tables(
