@@ -116,3 +116,22 @@ REGION_HOURLY_METRICS_SQL = SILVER_SQL + r"""
 SELECT event_date, event_hour, region,""" + _ROUNDED + r"""
 FROM silver GROUP BY event_date, event_hour, region
 """
+
+VALID_ROWS_SQL = SILVER_SQL + r"""
+SELECT delivery_id, line_no, tower_id, region, unix_timestamp, signal_strength, data_volume_mb, run_date FROM valid
+"""
+
+REJECT_COUNTS_BY_REASON_SQL = CHECKED_LINES_SQL + r"""
+SELECT delivery_id, run_date, reason, count(*)::BIGINT AS rows
+FROM checked WHERE reason <> '' GROUP BY delivery_id, run_date, reason
+"""
+
+DEGRADED_SIGNAL_HOURS_SQL = (
+    "SELECT event_date, event_hour, region, avg_signal_strength FROM ("
+    + REGION_HOURLY_METRICS_SQL
+    + ") WHERE avg_signal_strength < -85.0 ORDER BY avg_signal_strength"
+)
+
+HOURLY_PREVIEW_SQL = (
+    "SELECT * FROM (" + REGION_HOURLY_METRICS_SQL + ") ORDER BY event_date, event_hour, region LIMIT 12"
+)

@@ -1,6 +1,7 @@
 """Spark queries against the reference SQL, run in DuckDB over the same tables."""
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -15,12 +16,19 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _folders():
+    from conftest import data_root
+
+    root = data_root()
+    names = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(root, "odd")) else [])
+    return [os.path.join(root, n) for n in names]
+
+
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("deliveries", "readings"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
@@ -30,12 +38,21 @@ CASES = [
     ("silver", jobs.silver_table, R.SILVER_BUILD_SQL),
     ("region_daily_summary", jobs.region_daily_summary, R.REGION_DAILY_SUMMARY_SQL),
     ("region_hourly_metrics", jobs.region_hourly_metrics, R.REGION_HOURLY_METRICS_SQL),
+    ("valid_rows", jobs.valid_rows, R.VALID_ROWS_SQL),
+    ("reject_counts_by_reason", jobs.reject_counts_by_reason, R.REJECT_COUNTS_BY_REASON_SQL),
+    ("degraded_signal_hours", jobs.degraded_signal_hours, R.DEGRADED_SIGNAL_HOURS_SQL),
+    ("hourly_preview", jobs.hourly_preview, R.HOURLY_PREVIEW_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, name, job, sql):
-    df = job(spark, sf001)
+def test_matches_reference_sql(spark, name, job, sql):
+    for folder in _folders():
+        _compare(spark, _duck(folder), folder, job, sql)
+
+
+def _compare(spark, duck, folder, job, sql):
+    df = job(spark, folder)
     cols = [c for c in df.columns if c != "_ingested_at"]
     got = sorted(tuple(_norm(x) for x in r) for r in df.select(*cols).collect())
     exp = sorted(
