@@ -56,5 +56,6 @@ def read_landing_tables(
 ) -> Landing:
     """The manifest and lines of a landing area kept as ``deliveries`` and ``readings`` tables."""
     deliveries = read_table(spark, folder, "deliveries").select(*MANIFEST_COLUMNS)
-    readings = spread_scan(read_table(spark, folder, "readings"), "delivery_id", "line_no")
+    lines = read_table(spark, folder, "readings").select("delivery_id", "line_no", *contract.required_columns)
+    readings = spread_scan(lines, "delivery_id", "line_no")
     return Landing(deliveries, readings, contract)
