@@ -68,10 +68,10 @@ class _State:
 class MergeTransducer:
     """Turns the bytes of a word into token ids in one pass; ``state_limit`` bounds its memory."""
 
-    def __init__(self, ranks: dict[bytes, int], state_limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], state_limit: int = 300_000):
         self.ranks, self.state_limit = ranks, state_limit
         self.stems = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.adjacent = Remembered(self._adjacent, 300_000)
+        self.adjacent = Remembered(self._adjacent, 200_000)
         self.states: dict[tuple[bytes | None, bytes], _State] = {}
         self.start = _State(b"", ((0, 1, None),))
 
@@ -138,13 +138,15 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer, self.pattern = MergeTransducer(ranks), regex.compile(pattern)
         self.words = WordResults(self._packed, 200_000)
-        self.matches = Remembered(self._match, 250_000)
+        self.matches = Remembered(self._match, 200_000)
 
     def _match(self, match: str) -> bytes:
         ids = self.transducer.encode(match.encode())
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def _packed(self, words: str) -> bytes:
+        if words[1:].isalpha() and words[0] == " ":
+            return self.matches[words]  # a space and letters are one match
         return b"".join(map(self.matches.__getitem__, self.pattern.findall(words)))
 
     def packed(self, text: str) -> bytes:
@@ -173,9 +175,17 @@ def _tokens(file: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(file).items()}
 
 
-def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+def _decoded(table: dict[int, bytes], ids: np.ndarray, step: int = 65_536) -> str:
+    stream = StreamingDecoder(table)
+    parts = [stream.feed(ids[i : i + step].tolist()) for i in range(0, len(ids), step)]
+    return "".join(parts) + stream.feed((), last=True)
+
+
+def encode(docs: DataFrame, ranks_file: bytes, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row's whole ``text``; a null text counts as empty.
 
+    With ``round_trip``, a column ``text`` holds what the ids decode to, for comparison.
+
     Rows are encoded where they are read, without a shuffle: repeated rows give
     repeated results, an empty table gives an empty one, other columns are ignored.
     """
@@ -185,24 +195,26 @@ def encode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
         for batch in small_batches(batches):
             packed = [encoder.packed(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype="i4")
-            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            columns = [batch.column(0), pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))]
+            if round_trip:
+                table = _tokens(ranks_file)
+                columns.append(pa.array([_decoded(table, np.frombuffer(x, "<i4")) for x in packed], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    if round_trip:
+        schema = schema.add("text", T.StringType())
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)
 
 
-def decode(tokens: DataFrame, ranks_file: bytes, step: int = 65_536) -> DataFrame:
-    """Add ``text``, decoded from ``ids`` by ``step`` ids at a time; null ids give an empty text."""
+def decode(tokens: DataFrame, ranks_file: bytes) -> DataFrame:
+    """Add ``text``, decoded from ``ids``; null ids give an empty text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _tokens(ranks_file)
         for batch in small_batches(batches):
-            texts = []
-            for ids in batch.column(1):
-                values, stream = ids.values.to_numpy() if ids.is_valid else np.empty(0, "i4"), StreamingDecoder(table)
-                parts = [stream.feed(values[i : i + step].tolist()) for i in range(0, len(values), step)]
-                texts.append("".join(parts) + stream.feed((), last=True))
+            lists = (ids.values.to_numpy() if ids.is_valid else np.empty(0, "i4") for ids in batch.column(1))
+            texts = [_decoded(table, ids) for ids in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     schema = T.StructType([tokens.schema["doc_id"], tokens.schema["ids"], T.StructField("text", T.StringType())])
@@ -218,7 +230,7 @@ def document_tokens(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | N
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both for comparison."""
     ranks_file = tokenizer_file(RANKS_FILE)
-    return decode(encode(read_documents(spark, folder), ranks_file), ranks_file).select(
+    return encode(read_documents(spark, folder), ranks_file, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

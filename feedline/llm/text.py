@@ -37,15 +37,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterato
 
 
 class Remembered(dict):
-    """Results by key, computed on first use; emptied when full, so its memory is bounded."""
+    """Results by key, computed on first use; at most ``limit`` are held.
+
+    When half of them are new, the older half is dropped, but for what was used since.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.older = compute, limit // 2, {}
 
     def __missing__(self, key: Any) -> Any:
-        value = self.compute(key)
-        if len(self) >= self.limit:
+        if (value := self.older.get(key)) is None:
+            value = self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
