@@ -59,12 +59,12 @@ def parse_double(c: str | Column) -> Column:
 
 def base_name(path: str | Column) -> Column:
     """The text after the last '/' of a path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
 
 
 def folder_of(path: str | Column) -> Column:
     """The text before the last '/' of a path ('' when there is none)."""
-    return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(_col(path), r"(?s)\A(.*)/[^/]*\z", 1)
 
 
 def run_date_digits(name: str | Column, pattern: str) -> Column:

@@ -246,7 +246,7 @@ def bronze_ingest(spark: SparkSession, folder: str, run_dates: list[str] | None
 
     landing = read_landing_tables(spark, folder)
     warehouse = _fresh_warehouse(spark)
-    dates = run_dates or run_dates_of(landing)
+    dates = run_dates_of(landing) if run_dates is None else run_dates
     batch_ = FeedBatch(landing, run_dates=dates)
     land_bronze(spark, batch_, warehouse, "bronze", LoadResult("bronze", dates, []))
     return read_layer(spark, warehouse.bronze).select(

@@ -20,7 +20,6 @@ from feedline.contract import TOWER_FEED, FeedContract
 from feedline.functions import trim_spaces
 from feedline.operators.refine import SILVER_COLUMNS, event_time_columns
 
-_MAX_DOUBLE = 1.7976931348623157e308
 CORRECTIONS_SOURCE = "corrections"
 
 
@@ -36,8 +35,9 @@ def effective_corrections(corrections: DataFrame, contract: FeedContract = TOWER
         .alias("c")
     ).select(*contract.key, "c.*")
     valid_upsert = (
-        F.col("signal_strength").between(contract.signal_min, contract.signal_max)
-        & F.col("data_volume_mb").between(contract.volume_min, _MAX_DOUBLE)
+        F.col("signal_strength").between(*contract.field("signal_strength").limits)
+        & F.col("data_volume_mb").between(*contract.field("data_volume_mb").limits)
+        & F.col("unix_timestamp").between(*contract.field("timestamp").limits)
         & (F.col("region") != "")
     )
     applies = (F.col("action") == "delete") | ((F.col("action") == "upsert") & F.coalesce(valid_upsert, F.lit(False)))

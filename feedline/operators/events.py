@@ -52,21 +52,27 @@ def _event(df: DataFrame, check: str, status: Column, details: Column) -> DataFr
     )
 
 
+def misnamed_for(run_dates: list[str] | None) -> Column:
+    """Misnamed files whose digits still begin with one of ``run_dates``; all misnamed files for None."""
+    misnamed = F.col("name_status") == "FAIL"
+    if run_dates is None:
+        return misnamed
+    return misnamed & F.substring(F.regexp_replace("base_name", "[^0-9]", ""), 1, 8).isin(run_dates)
+
+
 def validation_events(batch, run_id: str, ts, include_misnamed: bool = False) -> DataFrame:
     """Every event of one run over the batch's current deliveries.
 
     ``batch`` is a ``FeedBatch``; deliveries of its run dates (or all) are
-    covered (with ``include_misnamed``, misnamed current files too). Order of checks per delivery: file naming, header, rejected
+    covered, and misnamed files that show one of these dates (with ``include_misnamed``,
+    all misnamed files). Order of checks per delivery: file naming, header, rejected
     reasons, row checks, then either the gate failure or the three dataset
     checks.
     """
     current = batch.checks.where("is_current")
     if batch.run_dates is not None and not batch.each_current:
         in_dates = F.col("run_date_text").isin(batch.run_dates)
-        if include_misnamed:
-            # A misnamed file names no run date; a load of every date reports it.
-            in_dates = in_dates | (F.col("name_status") == "FAIL")
-        current = current.where(in_dates)
+        current = current.where(in_dates | misnamed_for(None if include_misnamed else batch.run_dates))
     dates = batch.checks.select("delivery_id", "run_date_text")
     naming = _event(current, "file_naming", F.col("name_status"), _details(file=F.col("base_name")))
     headed = current.where((F.col("name_status") == "PASS") & F.col("header_line").isNotNull())

@@ -7,12 +7,15 @@ summed as exact decimals and rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED, FeedContract
 from feedline.functions import exact_decimal, mean_half_away, sum_half_away
 
+# Sums of ten billion values below this fit in a decimal with the contract's scale.
+LARGEST_EXACT = 1e15
+
 HOURLY_GRAIN = ("event_date", "event_hour", "region")
 DAILY_GRAIN = ("event_date", "region")
 HOURLY_COLUMNS = HOURLY_GRAIN + (
@@ -24,10 +27,16 @@ DAILY_COLUMNS = DAILY_GRAIN + (
 )
 
 
+def _beyond_decimals() -> Column:
+    """Valid volumes too large for an exact sum; they are summed as doubles beside it."""
+    return F.abs("data_volume_mb") >= LARGEST_EXACT
+
+
 def _measures(contract: FeedContract, with_anomalies: bool):
     s = contract.exact_scale
     aggs = [
-        F.sum(exact_decimal("data_volume_mb", s)).alias("_vol"),
+        F.sum(F.when(~_beyond_decimals(), exact_decimal("data_volume_mb", s))).alias("_vol"),
+        F.sum(F.when(_beyond_decimals(), F.col("data_volume_mb"))).alias("_vast"),
         F.sum(exact_decimal("signal_strength", s)).alias("_sig"),
         F.count(F.lit(1)).alias("measurement_count"),
         F.count_distinct("tower_id").alias("active_towers"),
@@ -41,7 +50,9 @@ def _finish(df: DataFrame, grain, contract: FeedContract, with_anomalies: bool)
     d = contract.report_decimals
     cols = [
         *grain,
-        sum_half_away(F.col("_vol"), d).alias("total_data_volume_mb"),
+        (F.coalesce(sum_half_away(F.col("_vol"), d), F.lit(0.0)) + F.coalesce("_vast", F.lit(0.0))).alias(
+            "total_data_volume_mb"
+        ),
         mean_half_away(F.col("_sig"), F.col("measurement_count"), contract.exact_scale, d).alias(
             "avg_signal_strength"
         ),

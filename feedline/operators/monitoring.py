@@ -20,7 +20,7 @@ def dq_alarms(events: DataFrame, window_days: int = 7, min_history: int = 3, spi
     rate to the dates it is history for, then aggregating: no global window.
     """
     fails = events.where(F.col("status") == "FAIL").select(
-        F.to_date("run_date", "yyyyMMdd").alias("run_date"),
+        F.try_to_date("run_date", "yyyyMMdd").alias("run_date"),
         "delivery_id",
         F.lit("check_failed").alias("alarm"),
         "check",
@@ -30,7 +30,7 @@ def dq_alarms(events: DataFrame, window_days: int = 7, min_history: int = 3, spi
     )
     rates = (
         events.where(F.col("run_date").isNotNull())
-        .groupBy(F.to_date("run_date", "yyyyMMdd").alias("run_date"))
+        .groupBy(F.try_to_date("run_date", "yyyyMMdd").alias("run_date"))
         .agg((F.count_if(F.col("status") == "WARN") / F.count(F.lit(1))).alias("warning_rate"))
     )
     history = rates.select(

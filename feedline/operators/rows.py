@@ -1,91 +1,77 @@
-"""Row-level operators: safe typing and the row rules.
+"""Row-level operators: safe typing and the contract's row rules.
 
-Every raw field is parsed strictly (see ``feedline.functions.parsing``); a
-value that does not parse becomes NULL and is reported by a rule, never an
-error. All rules are evaluated together, so a row names every problem it has,
-in the contract's rule order.
+A feed's contract declares each field's type and limits, and each rule as a test of one
+field. The tests here know nothing of a particular feed. Text that does not parse gives
+NULL, never an error, and all rules are tried on every row, so a row names every fault.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedline.contract import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, TOWER_FEED, FeedContract
+from feedline.contract import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, TOWER_FEED, FeedContract, Field
 from feedline.functions import parse_double, parse_int, parse_long, trim_spaces
 
-TYPED_COLUMNS = ("tower_id_t", "timestamp_t", "signal_strength_t", "data_volume_mb_t")
+_PARSERS = {"int": parse_int, "bigint": parse_long, "double": parse_double}
 
 
-def typed_columns() -> list[Column]:
-    return [
-        parse_int("tower_id").alias("tower_id_t"),
-        parse_long("timestamp").alias("timestamp_t"),
-        parse_double("signal_strength").alias("signal_strength_t"),
-        parse_double("data_volume_mb").alias("data_volume_mb_t"),
-    ]
+def _parsed(field: Field) -> Column:
+    """The typed helper column of a field; plain text has none and stands for itself."""
+    return F.col(field.name if field.kind == "string" else f"{field.name}_t")
 
 
-def typed_readings(readings: DataFrame) -> DataFrame:
-    """Each reading with its raw values cast to the target types (NULL on failure)."""
-    return readings.select("delivery_id", "line_no", *typed_columns())
+def typed_columns(contract: FeedContract = TOWER_FEED) -> list[Column]:
+    return [_PARSERS[f.kind](f.name).alias(f"{f.name}_t") for f in contract.fields if f.kind in _PARSERS]
 
 
-def with_types(readings: DataFrame) -> DataFrame:
-    """Keep every column and add the typed helpers."""
-    return readings.select("*", *typed_columns())
+def typed_readings(readings: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+    """Each reading with its raw values cast to the target types (NULL on failure)."""
+    return readings.select("delivery_id", "line_no", *typed_columns(contract))
 
 
 def timestamp_in_range(ts: Column) -> Column:
     return ts.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
-def rule_predicates(contract: FeedContract = TOWER_FEED) -> dict[str, Column]:
-    """Each row rule as a predicate over raw and typed columns; NULL never fires."""
-    tower, tower_t = F.col("tower_id"), F.col("tower_id_t")
-    region = F.col("region")
-    ts_t = F.col("timestamp_t")
-    sig = F.col("signal_strength_t")
-    vol = F.col("data_volume_mb_t")
-    return {
-        "tower_id_not_castable": tower.isNotNull() & tower_t.isNull(),
-        "tower_id_null": tower.isNull(),
-        "region_null": region.isNull() | (trim_spaces(region) == ""),
-        "timestamp_invalid": ts_t.isNull() | ~timestamp_in_range(ts_t),
-        "signal_strength_null": sig.isNull(),
-        "signal_strength_out_of_range": sig.isNotNull()
-        & ~sig.between(contract.signal_min, contract.signal_max),
-        "data_volume_null": vol.isNull(),
-        "data_volume_negative": vol < F.lit(contract.volume_min),
-        "data_volume_not_finite": F.isnan(vol) | (vol == F.lit(float("inf"))),
-    }
+def usable(field: Field) -> Column:
+    """Whether a field holds a value of its type within its limits; never NULL."""
+    if field.kind == "string":
+        within = trim_spaces(field.name) != ""
+    elif field.low is None and field.high is None and field.kind != "double":
+        within = _parsed(field).isNotNull()
+    else:
+        within = _parsed(field).between(*field.limits)
+    return F.coalesce(within, F.lit(False))
 
 
-_MAX_DOUBLE = 1.7976931348623157e308
+#: What a rule can hold against a field. A test that gives NULL finds no fault.
+TESTS: dict[str, Callable[[Field], Column]] = {
+    "absent": lambda field: F.isnull(field.name),
+    "without value": lambda field: F.isnull(_parsed(field)),
+    "unreadable": lambda field: F.isnull(_parsed(field)) & F.isnotnull(field.name),
+    "blank": lambda field: ~usable(field),
+    "unusable": lambda field: ~usable(field),
+    "outside limits": lambda field: ~_parsed(field).between(*field.limits),
+    "too low": lambda field: _parsed(field) < field.limits[0],
+    "too high": lambda field: _parsed(field) > field.limits[1],
+}
 
 
 def valid_condition(contract: FeedContract = TOWER_FEED) -> Column:
-    """True exactly when no rule fires, as one conjunction over the typed values.
-
-    Equivalent to an empty reason but far cheaper to evaluate, so it is what
-    filters use: NULLs, NaN and infinities all fail the range tests.
-    """
-    return F.coalesce(
-        F.col("tower_id_t").isNotNull()
-        & (trim_spaces("region") != "")
-        & timestamp_in_range(F.col("timestamp_t"))
-        & F.col("signal_strength_t").between(contract.signal_min, contract.signal_max)
-        & F.col("data_volume_mb_t").between(contract.volume_min, _MAX_DOUBLE),
-        F.lit(False),
-    )
+    """True exactly when every field is usable: cheaper than trying each rule, so filters use it."""
+    condition = F.lit(True)
+    for field in contract.fields:
+        condition = condition & usable(field)
+    return condition
 
 
 def reason_column(contract: FeedContract = TOWER_FEED) -> Column:
-    """Names of all rules a row breaks, comma-joined in rule order; '' if none."""
-    rules = rule_predicates(contract)
-    return F.concat_ws(
-        ",", *[F.when(rules[name], F.lit(name)) for name in contract.rules]
-    )
+    """Names of all rules that a row breaks, in the contract's order, with commas between."""
+    names = F.array(*(F.when(TESTS[rule.test](contract.field(rule.field)), rule.name) for rule in contract.rules))
+    return F.array_join(names, ",")
 
 
 def annotate(readings: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
@@ -93,7 +79,7 @@ def annotate(readings: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFr
 
     The reason string is only assembled for rows that break a rule.
     """
-    typed = with_types(readings).withColumn("is_valid", valid_condition(contract))
+    typed = readings.select("*", *typed_columns(contract)).withColumn("is_valid", valid_condition(contract))
     return typed.withColumn(
         "reason", F.when(F.col("is_valid"), F.lit("")).otherwise(reason_column(contract))
     )

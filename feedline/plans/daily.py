@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED, FeedContract
-from feedline.operators import audit, gold
-from feedline.operators.events import validation_events
-from feedline.plans.feed import FeedBatch
+from feedline.operators import gold, refine
+from feedline.operators.events import misnamed_for, validation_events
+from feedline.plans.feed import LINEAGE, FeedBatch
+from feedline.plans.sizing import materialize
 from feedline.plans.warehouse import (
     Warehouse,
     append_events,
+    clear_partitions,
     log_row_counts,
     read_layer,
+    read_released,
     read_withdrawn,
     replace_partitions,
 )
@@ -77,14 +80,18 @@ def run_dates_of(landing: Landing, contract: FeedContract = TOWER_FEED) -> list[
 def bronze_landing(
     spark: SparkSession, landing: Landing, warehouse: Warehouse, run_dates: list[str] | None = None
 ) -> Landing:
-    """The bronze layer seen as a landing: the manifest plus bronze lines (partition-pruned)."""
+    """The bronze layer seen as a landing: its lines (partition-pruned) and the deliveries they came in.
+
+    Uploads that are listed but not loaded yet are left out, so they replace nothing before they land.
+    """
     lines = read_layer(spark, warehouse.bronze)
     if run_dates is not None:
         lines = lines.where(F.col("_run_date").isin(run_dates))
     lines = lines.select(
         "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb"
     )
-    return Landing(landing.deliveries, lines, landing.contract)
+    held = landing.deliveries.join(lines.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    return Landing(held.select(landing.deliveries.columns), lines, landing.contract)
 
 
 def _collect_dates(df: DataFrame, col: str) -> list:
@@ -119,7 +126,7 @@ def rebuild_silver_and_gold(
     elif contributing:
         source = FeedBatch(
             bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
-            exclude=exclude, ingested_at=ingested_at,
+            exclude=exclude, ingested_at=ingested_at, released=read_released(spark, warehouse),
         )
         silver = source.silver.where(F.col("event_date").isin(event_dates))
     else:
@@ -158,7 +165,7 @@ def write_reports(spark: SparkSession, warehouse: Warehouse, event_dates: list)
 
     Each date's rows go to one task (they are a few hundred rows), are sorted
     within it and written under ``report_date=...``; ``event_date`` stays in
-    the file. Dynamic overwrite replaces only the dates written.
+    the file. Only the given dates are replaced; one without gold rows keeps no report lines.
     """
     specs = (
         ("hourly", warehouse.gold_hourly, ("event_hour", "region")),
@@ -172,8 +179,13 @@ def write_reports(spark: SparkSession, warehouse: Warehouse, event_dates: list)
             .repartition("report_date")
             .sortWithinPartitions("report_date", *order)
         )
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).partitionBy("report_date").csv(warehouse.reports(kind)))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .partitionBy("report_date").csv(warehouse.reports(kind)))
+        emptied = {d.isoformat() for d in set(event_dates) - set(_collect_dates(rows, "event_date"))}
+        clear_partitions(
+            spark, out.drop("report_date").schema, "csv", warehouse.reports(kind), "report_date", emptied
+        )
 
 
 def _maybe_stop(stop_after: str | None, stage: str) -> None:
@@ -183,33 +195,36 @@ def _maybe_stop(stop_after: str | None, stage: str) -> None:
 
 def land_bronze(
     spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult
-) -> list:
-    """Land the batch's run dates in bronze and record the event dates they touch.
+) -> FeedBatch:
+    """Land the batch's run dates in bronze, in one pass over the landing area.
 
-    Returns every event date the run dates' uploads touch now or touched at
-    their previous load: the silver and gold partitions to rebuild.
+    Returns the batch over the landed lines, which later steps read by run date.
     """
-    dates = batch.run_dates
-    landing = batch.landing
-    old_pairs = read_layer(spark, warehouse.pairs).where(F.col("_run_date").isin(dates))
-    named = batch.checks.where((F.col("name_status") == "PASS") & F.col("run_date_text").isin(dates))
-    new_pairs = (
-        landing.readings.select("delivery_id", "timestamp")
-        .join(named.select("delivery_id", F.col("run_date_text").alias("_run_date")), "delivery_id")
-        .select(audit.usable_event_date("timestamp").alias("event_date"), "_run_date")
-        .where(F.col("event_date").isNotNull())
-        .distinct()
-    )
     bronze = batch.landed_lines.select(
         "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
         "_source_file", batch.ingested_at_column().alias("_ingested_at"), "_run_date",
     )
-    touched = _collect_dates(
-        old_pairs.select("event_date").unionByName(new_pairs.select("event_date")), "event_date"
+    result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, batch.run_dates)
+    landed = read_layer(spark, warehouse.bronze).where(F.col("_run_date").isin(batch.run_dates))
+    return batch.over(landed.drop(*LINEAGE, "_ingested_at"), read_released(spark, warehouse))
+
+
+def record_event_dates(spark: SparkSession, batch: FeedBatch, warehouse: Warehouse) -> tuple[list, DataFrame]:
+    """Note which event dates the batch's accepted rows fall on, beside those of its earlier load.
+
+    Returns all of them, the silver and gold partitions to rebuild, and the new pairs
+    alone. The earlier dates stay recorded until the rebuild is done, so a load that stops
+    midway still knows them when it is run again.
+    """
+    dates = F.date_format("run_date", batch.contract.run_date_format).alias("_run_date")
+    pairs = batch.valid.select(refine.event_time_columns()[1].alias("event_date"), dates).distinct()
+    pairs, _ = materialize(pairs, "run-event-dates")
+    earlier, _ = materialize(
+        read_layer(spark, warehouse.pairs).where(F.col("_run_date").isin(batch.run_dates)), "run-event-dates"
     )
-    result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, dates)
-    replace_partitions(new_pairs, warehouse.pairs, dates)
-    return touched
+    both = pairs.unionByName(earlier).distinct()
+    replace_partitions(both, warehouse.pairs, batch.run_dates)
+    return _collect_dates(both, "event_date"), pairs
 
 
 def check_deliveries(
@@ -225,7 +240,7 @@ def check_deliveries(
         append_events(validation_events(batch, run_id, batch.ingested_at, include_misnamed), warehouse)
     else:
         write_events(run_id, batch.ingested_at)
-    result.failed = failed_deliveries(batch)
+    result.failed = failed_deliveries(batch, include_misnamed)
     _maybe_stop(stop_after, "events")
 
 
@@ -256,9 +271,10 @@ def load_run_dates(
     result = LoadResult(run_id, dates, [])
     excluded = sorted(set(read_withdrawn(spark, warehouse)) | set(exclude or []))
     batch = FeedBatch(landing, contract, run_dates=dates, ingested_at=ingested_at, exclude=excluded)
-    result.event_dates = land_bronze(spark, batch, warehouse, run_id, result)
+    batch = land_bronze(spark, batch, warehouse, run_id, result)
     try:
         _maybe_stop(stop_after, "bronze")
+        result.event_dates, pairs = record_event_dates(spark, batch, warehouse)
         check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events,
                          include_misnamed=run_dates is None)
     except LoadInterrupted:
@@ -269,6 +285,7 @@ def load_run_dates(
             spark, landing, warehouse, result.event_dates, contract, run_id, ingested_at, result,
             exclude=excluded, stop_after=stop_after, loaded=batch,
         )
+        replace_partitions(pairs, warehouse.pairs, dates)
     finally:
         flush_row_counts(spark, warehouse, result)
     if result.failed:
@@ -285,12 +302,13 @@ def flush_row_counts(spark: SparkSession, warehouse: Warehouse, result: LoadResu
     log_row_counts(spark, warehouse, result.run_id, rows)
 
 
-def failed_deliveries(batch: FeedBatch) -> list[dict]:
-    """Landed deliveries stopped by the header or the gate (one small row each)."""
-    header = batch.landed_deliveries.where(F.col("header_status") == "FAIL").select(
-        "delivery_id", "base_name", F.lit("schema_columns").alias("check")
-    )
-    gate = batch.gate.where(~F.col("passed")).join(
-        batch.landed_deliveries.select("delivery_id", "base_name"), "delivery_id"
-    ).select("delivery_id", "base_name", F.lit("rejected_fraction").alias("check"))
-    return [r.asDict() for r in header.unionByName(gate).collect()]
+def failed_deliveries(batch: FeedBatch, all_misnamed: bool = False) -> list[dict]:
+    """Deliveries stopped by their name, the header or the gate (one small row each)."""
+    columns = "delivery_id", "base_name"
+    name = batch.checks.where(F.col("is_current") & misnamed_for(None if all_misnamed else batch.run_dates))
+    header = batch.landed_deliveries.where(F.col("header_status") == "FAIL")
+    gate = batch.landed_deliveries.join(batch.gate.where(~F.col("passed")), "delivery_id", "left_semi")
+    failed = name.select(*columns, F.lit("file_naming").alias("check")).unionByName(
+        header.select(*columns, F.lit("schema_columns").alias("check"))
+    ).unionByName(gate.select(*columns, F.lit("rejected_fraction").alias("check")))
+    return [r.asDict() for r in failed.collect()]

@@ -25,7 +25,7 @@ from feedline.contract import TOWER_FEED, FeedContract
 from feedline.operators import checks as chk
 from feedline.operators import deliveries as dlv
 from feedline.operators import refine, rows
-from feedline.plans.sizing import sized_broadcast
+from feedline.plans.sizing import materialize, sized_broadcast
 from feedline.sources.landing import Landing
 
 RAW_FIELDS = ("tower_id", "region", "timestamp", "signal_strength", "data_volume_mb")
@@ -37,7 +37,9 @@ class FeedBatch:
 
     ``run_dates`` (``yyyyMMdd`` strings) restricts the batch to deliveries
     named for those run dates; ``exclude`` drops delivery ids as if they had
-    never arrived. ``contract`` carries every rule and threshold.
+    never arrived. ``contract`` carries every rule and threshold. ``released``
+    names lines (``delivery_id``, ``line_no``) that count as valid although they
+    break a rule, because a quarantine replay let them pass.
     """
 
     def __init__(
@@ -49,6 +51,7 @@ class FeedBatch:
         ingested_at: datetime | None = None,
         materialize: bool = True,
         each_current: bool = False,
+        released: DataFrame | None = None,
     ):
         self.landing = landing
         self.contract = contract or landing.contract or TOWER_FEED
@@ -57,6 +60,17 @@ class FeedBatch:
         self.ingested_at = ingested_at or datetime.now(timezone.utc).replace(microsecond=0)
         self.materialize = materialize
         self.each_current = each_current
+        self.released = released
+
+    def over(self, lines: DataFrame, released: DataFrame | None = None) -> FeedBatch:
+        """The same batch with its lines read from elsewhere; the manifest's verdicts are reused."""
+        landing = Landing(self.landing.deliveries, lines, self.landing.contract)
+        other = FeedBatch(
+            landing, self.contract, self.run_dates, self.exclude, self.ingested_at, self.materialize,
+            self.each_current, released,
+        )
+        other.__dict__["_checks_table"] = self._checks_table
+        return other
 
     @property
     def spark(self):
@@ -78,21 +92,17 @@ class FeedBatch:
         return checks
 
     @cached_property
-    def _checks_table(self) -> tuple[DataFrame, bool]:
+    def _checks_table(self) -> tuple[DataFrame, int]:
         # One row per file: written once so every later plan reads a small
-        # table instead of re-deriving the verdicts, and measured before it
-        # is broadcast.
+        # table instead of re-deriving the verdicts.
         if not self.materialize:
-            return self.all_checks, False
-        return sized_broadcast(self.all_checks, "manifest")
+            return self.all_checks, 0
+        return materialize(self.all_checks, "manifest")
 
     @property
     def checks(self) -> DataFrame:
         return self._checks_table[0]
 
-    def _manifest_side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self._checks_table[1] else df
-
     def _in_scope(self, df: DataFrame) -> DataFrame:
         if self.run_dates is None:
             return df
@@ -119,8 +129,12 @@ class FeedBatch:
             F.col("run_date_text").alias("_run_date"),
             "run_date",
         )
+        # Only these few columns of the deliveries in scope are measured for a broadcast.
+        if self.materialize:
+            side, small = sized_broadcast(side, "deliveries-in-scope")
+            side = F.broadcast(side) if small else side
         readings = self.landing.readings.select("delivery_id", "line_no", *RAW_FIELDS)
-        return readings.join(self._manifest_side(side), "delivery_id", "inner")
+        return readings.join(side, "delivery_id", "inner")
 
     @cached_property
     def landed_lines(self) -> DataFrame:
@@ -130,7 +144,16 @@ class FeedBatch:
     @cached_property
     def annotated(self) -> DataFrame:
         """Lines of processed deliveries with typed helpers and ``reason``."""
-        return rows.annotate(self._lines_of(self.processed), self.contract)
+        lines = rows.annotate(self._lines_of(self.processed), self.contract)
+        if self.released is None:
+            return lines
+        released = self.released.select("delivery_id", "line_no").distinct().withColumn("is_released", F.lit(True))
+        valid = F.col("is_valid") | F.coalesce("is_released", F.lit(False))
+        return (
+            lines.join(released, ["delivery_id", "line_no"], "left")
+            .withColumns({"is_valid": valid, "reason": F.when(valid, "").otherwise(F.col("reason"))})
+            .drop("is_released")
+        )
 
     @cached_property
     def _profile_table(self) -> tuple[DataFrame, bool]:

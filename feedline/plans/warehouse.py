@@ -177,31 +177,31 @@ def _writer(df: DataFrame, layer: Layer):
 def replace_partitions(df: DataFrame, layer: Layer, values: list) -> dict[str, int]:
     """Make each partition in ``values`` hold exactly the rows of ``df`` for it.
 
-    ``df`` must only hold rows of those partitions. Returns the row count
-    written per partition, observed during the write.
+    ``df`` must only hold rows of those partitions. The write observes which of them
+    got rows; the others are emptied. Returns the rows per partition, counted on the
+    written files, whose footers hold the counts.
     """
     spark = df.sparkSession
     values = sorted(set(values), key=_partition_text)
     if not values:
         return {}
-    part = F.col(layer.partition)
-    metrics = [F.count_if(part == F.lit(v)).alias(f"p{i}") for i, v in enumerate(values)]
     obs = Observation(f"{layer.name}_{os.urandom(4).hex()}")
     rows = df.select(*[f.name for f in layer.schema.fields])
-    _writer(rows.observe(obs, *metrics), layer).save(layer.path)
-    got = obs.get
-    counts = {_partition_text(v): int(got[f"p{i}"]) for i, v in enumerate(values)}
-    empty = spark.createDataFrame([], layer.data_schema)
-    for v in values:
-        text = _partition_text(v)
-        if counts[text] == 0:
-            target = f"{layer.path}/{layer.partition}={text}"
-            if _exists(spark, target):
-                w = empty.write.mode("overwrite")
-                if layer.fmt == "csv":
-                    w = w.option("header", True)
-                w.format(layer.fmt).save(target)
-    return counts
+    written = F.collect_set(F.col(layer.partition).cast("string")).alias("written")
+    _writer(rows.observe(obs, written), layer).save(layer.path)
+    counts = dict.fromkeys(map(_partition_text, values), 0)
+    clear_partitions(spark, layer.data_schema, layer.fmt, layer.path, layer.partition, set(counts) - set(obs.get["written"]))
+    per_partition = read_layer(spark, layer).where(F.col(layer.partition).isin(values)).groupBy(layer.partition).count()
+    return counts | {_partition_text(row[0]): row[1] for row in per_partition.collect()}
+
+
+def clear_partitions(spark: SparkSession, schema: T.StructType, fmt: str, path: str, column: str, values: set[str]) -> None:
+    """Leave existing partitions without rows; a dynamic overwrite skips those that it gets none for."""
+    for text in sorted(values):
+        target = f"{path}/{column}={text}"
+        if _exists(spark, target):
+            writer = spark.createDataFrame([], schema).write.mode("overwrite")
+            (writer.option("header", True) if fmt == "csv" else writer).format(fmt).save(target)
 
 
 def append_events(events: DataFrame, warehouse: Warehouse) -> None:
@@ -233,6 +233,12 @@ WITHDRAWN_SCHEMA = T.StructType([
 ])
 
 
+def read_released(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """Lines that quarantine replays let pass, if there were any."""
+    path = warehouse.applied("released_lines")
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
 def read_withdrawn(spark: SparkSession, warehouse: Warehouse) -> list[int]:
     """Ids of withdrawn deliveries (a short list kept as state)."""
     if not _exists(spark, warehouse.withdrawn):

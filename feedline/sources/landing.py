@@ -32,30 +32,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that arrived in fewer splits than the cluster has cores.
-
-    A file stored as one row group scans as a single task however large it
-    is, and filters pushed into that scan run there too. Such a table is
-    rewritten once, hash-spread into one file per core, in the checkpoint
-    folder; later scans read it in parallel. A scan with enough splits (the
-    normal case at scale) is returned unchanged, with no extra pass.
-    """
-    from feedline.plans.sizing import materialize
-
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    table, _ = materialize(df.repartition(cores, *keys), "spread")
-    return table
-
-
 def read_landing_tables(
     spark: SparkSession, folder: str, contract: FeedContract = TOWER_FEED
 ) -> Landing:
     """The manifest and lines of a landing area kept as ``deliveries`` and ``readings`` tables."""
     deliveries = read_table(spark, folder, "deliveries").select(*MANIFEST_COLUMNS)
-    lines = read_table(spark, folder, "readings").select("delivery_id", "line_no", *contract.required_columns)
-    readings = spread_scan(lines, "delivery_id", "line_no")
+    readings = read_table(spark, folder, "readings").select("delivery_id", "line_no", *contract.required_columns)
     return Landing(deliveries, readings, contract)
