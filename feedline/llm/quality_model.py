@@ -121,15 +121,18 @@ def train(docs: DataFrame, labellers: dict = LABELLERS, documents: int = TRAININ
                 pa.array(values, pa.list_(pa.float32())),
             ], ["votes", "buckets", "values"])
 
-    rows = docs.select("text", F.coalesce(sampled, F.lit(False)).alias("chosen")).mapInArrow(
-        voted, "votes array<tinyint>, buckets array<int>, values array<float>"
-    )
-    patterns = rows.groupBy("votes").count().collect()
+    def voted_rows(texts: DataFrame, chosen: bool = True) -> DataFrame:
+        return texts.select("text", F.lit(chosen).alias("chosen")).mapInArrow(
+            voted, "votes array<tinyint>, buckets array<int>, values array<float>"
+        )
+
+    patterns = voted_rows(docs, chosen=False).groupBy("votes").count().collect()
     if not patterns:
         return np.zeros(BUCKETS + 1)
     good = fit_votes(np.array([p.votes for p in patterns]), np.array([p["count"] for p in patterns], "f8"))[1]
     chance = {tuple(p.votes): g for p, g in zip(patterns, good)}
-    sample = rows.where("buckets is not null").collect()
+    # The filter stands before the votes, so only the sampled texts are read a second time.
+    sample = voted_rows(docs.where(sampled)).where("buckets is not null").collect()
     return fit_scorer([(r.buckets, r["values"]) for r in sample], np.array([chance[tuple(r.votes)] for r in sample]))
 
 
