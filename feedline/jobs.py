@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.contract import TOWER_FEED
-from feedline.operators import audit, deliveries as dlv, gold, master, refine, rows, trends
+from feedline.contract import TOWER_FEED, FeedContract
+from feedline.operators import audit, deliveries as dlv, gold, master, monitoring, refine, rows, trends
 from feedline.plans.feed import FeedBatch
 from feedline.sources.landing import read_landing_tables, read_table
 
@@ -215,6 +215,12 @@ def unregistered_towers(spark: SparkSession, folder: str) -> DataFrame:
     return master.unregistered_towers(batch(spark, folder).silver, read_table(spark, folder, "towers"))
 
 
+def tower_outages(
+    spark: SparkSession, folder: str, minutes: float = 60, as_of: str = "2024-04-01T00:00:00Z"
+) -> DataFrame:
+    return monitoring.tower_outages(batch(spark, folder).silver, minutes, as_of)
+
+
 # ---- warehouse jobs -----------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession):
@@ -399,3 +405,15 @@ def gold_publish_sla(spark: SparkSession, folder: str, due_hours_after_event_dat
     from feedline.operators.monitoring import gold_publish_sla as sla
 
     return sla(batch(spark, folder), due_hours_after_event_date)
+
+
+def quality_settings_trial(
+    spark: SparkSession, folder: str, trial: FeedContract = TOWER_FEED.with_threshold(0.5)
+) -> DataFrame:
+    """The published daily summary beside the one that bronze would give under the ``trial`` settings."""
+    from feedline.plans.daily import bronze_landing
+    from feedline.plans.warehouse import read_layer
+
+    landing, warehouse, _ = _full_load(spark, folder)
+    rebuilt = FeedBatch(bronze_landing(spark, landing, warehouse), trial).silver
+    return gold.compare_summaries(read_layer(spark, warehouse.gold_daily), gold.region_daily_summary(rebuilt, trial))

@@ -154,3 +154,17 @@ def hourly_signal_heatmap(
         F.col("measurement_count").cast("bigint").alias("measurement_count"),
         F.col("days").cast("bigint").alias("days"),
     )
+
+
+def compare_summaries(published: DataFrame, trial: DataFrame) -> DataFrame:
+    """Two daily summaries side by side; a side without the row has nulls."""
+    measures = {
+        "volume_mb": "total_data_volume_mb", "measurements": "measurement_count", "anomalies": "anomalous_measurements",
+    }
+    sides = [
+        daily.select("event_date", "region", *[F.col(column).alias(f"{side}_{name}") for name, column in measures.items()])
+        for side, daily in (("published", published), ("trial", trial))
+    ]
+    return sides[0].join(sides[1], ["event_date", "region"], "full").select(
+        "event_date", "region", *[f"{side}_{name}" for name in measures for side in ("published", "trial")]
+    )

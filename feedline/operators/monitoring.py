@@ -4,7 +4,7 @@ data-quality alarms and the gold publication SLA.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED, FeedContract
@@ -92,3 +92,23 @@ def gold_publish_sla(batch, due_hours_after_event_date: int = 36, contract: Feed
         F.greatest(hours_late, F.lit(0.0)).alias("hours_late"),
         F.when(hours_late > 0, "LATE").otherwise("ON_TIME").alias("status"),
     )
+
+
+def tower_outages(silver: DataFrame, minutes: float = 60, as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """Periods of more than ``minutes`` in which a tower sent no usable reading.
+
+    A tower still silent at ``as_of`` has a null ``next_seen``. Gaps are sought within
+    each day of a tower and then between its days, so a busy tower is spread over tasks.
+    """
+    times = silver.select("tower_id", "event_date", "event_ts").distinct()
+    within = Window.partitionBy("tower_id", "event_date").orderBy("event_ts")
+    between = Window.partitionBy("tower_id").orderBy("event_date")
+    days = times.groupBy("tower_id", "event_date").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    gaps = times.select(
+        "tower_id", F.col("event_ts").alias("last_seen"), F.lead("event_ts").over(within).alias("next_seen")
+    ).where("next_seen IS NOT NULL").union(
+        days.select("tower_id", "last", F.lead("first").over(between))
+    )
+    until = F.coalesce("next_seen", F.lit(as_of).cast("timestamp"))
+    silent = (F.unix_micros(until) - F.unix_micros("last_seen")) / 60e6
+    return gaps.withColumn("silent_minutes", silent).where(F.col("silent_minutes") > minutes)

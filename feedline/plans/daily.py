@@ -143,10 +143,10 @@ def rebuild_silver_and_gold(
 def reapply_corrections(spark, warehouse, silver, contract, event_dates):
     """Apply the corrections merged earlier to rebuilt silver rows, so reloads keep them."""
     from feedline.operators.corrections import apply_corrections, corrections_on
-    from feedline.plans.warehouse import _exists
+    from feedline.plans.warehouse import path_exists
 
     path = warehouse.applied("corrections")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return silver
     applied = corrections_on(spark.read.parquet(path), event_dates)
     return apply_corrections(silver, applied, contract, applied_at=None)

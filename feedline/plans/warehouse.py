@@ -140,7 +140,7 @@ class Warehouse:
         return self._p("state", "withdrawn_deliveries")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -149,7 +149,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
     """Read a layer with its declared schema (partition column typed), empty if absent."""
-    if not _exists(spark, layer.path):
+    if not path_exists(spark, layer.path):
         return spark.createDataFrame([], layer.schema)
     reader = spark.read.schema(layer.schema).option("basePath", layer.path)
     if layer.fmt == "csv":
@@ -199,7 +199,7 @@ def clear_partitions(spark: SparkSession, schema: T.StructType, fmt: str, path:
     """Leave existing partitions without rows; a dynamic overwrite skips those that it gets none for."""
     for text in sorted(values):
         target = f"{path}/{column}={text}"
-        if _exists(spark, target):
+        if path_exists(spark, target):
             writer = spark.createDataFrame([], schema).write.mode("overwrite")
             (writer.option("header", True) if fmt == "csv" else writer).format(fmt).save(target)
 
@@ -210,7 +210,7 @@ def append_events(events: DataFrame, warehouse: Warehouse) -> None:
 
 
 def read_events(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    if not _exists(spark, warehouse.events):
+    if not path_exists(spark, warehouse.events):
         return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.schema(EVENT_SCHEMA).json(warehouse.events)
 
@@ -222,7 +222,7 @@ def log_row_counts(spark: SparkSession, warehouse: Warehouse, run_id: str, rows:
 
 
 def read_row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    if not _exists(spark, warehouse.row_counts):
+    if not path_exists(spark, warehouse.row_counts):
         return spark.createDataFrame([], ROW_COUNT_SCHEMA)
     return spark.read.schema(ROW_COUNT_SCHEMA).json(warehouse.row_counts)
 
@@ -236,12 +236,12 @@ WITHDRAWN_SCHEMA = T.StructType([
 def read_released(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
     """Lines that quarantine replays let pass, if there were any."""
     path = warehouse.applied("released_lines")
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def read_withdrawn(spark: SparkSession, warehouse: Warehouse) -> list[int]:
     """Ids of withdrawn deliveries (a short list kept as state)."""
-    if not _exists(spark, warehouse.withdrawn):
+    if not path_exists(spark, warehouse.withdrawn):
         return []
     return sorted(r[0] for r in spark.read.schema(WITHDRAWN_SCHEMA).json(warehouse.withdrawn)
                   .select("delivery_id").distinct().collect())

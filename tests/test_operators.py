@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from feedline.operators import corrections, refine, trends
+from feedline.operators import corrections, gold, monitoring, refine, trends
 from feedline.operators.deliveries import delivery_checks, header_drift_check, redelivery_replacement
 
 SILVER = ("tower_id int, region string, unix_timestamp bigint, signal_strength double, data_volume_mb double, "
@@ -88,3 +88,21 @@ def test_seeded_sample_is_repeatable(spark):
     a = sorted(r[0] for r in df.repartition(3).where(keep).collect())
     b = sorted(r[0] for r in df.repartition(7).where(keep).collect())
     assert a == b and 700 < len(a) < 1300
+
+
+def test_tower_outages(spark):
+    at = lambda day, hour, minute=0: datetime(2024, 3, day, hour, minute, tzinfo=timezone.utc)
+    times = [(1, at(30, 8)), (1, at(30, 9)), (1, at(30, 10, 30)), (1, at(30, 10, 30)), (1, at(31, 1)), (2, at(31, 23, 30))]
+    silver = spark.createDataFrame(times, "tower_id int, event_ts timestamp").withColumn("event_date", F.to_date("event_ts"))
+    found = {(row.tower_id, row.silent_minutes, row.next_seen is None) for row in monitoring.tower_outages(silver).collect()}
+    assert found == {(1, 90.0, False), (1, 870.0, False), (1, 1380.0, True)}
+
+
+def test_compared_summaries_keep_rows_of_either_side(spark):
+    schema = "event_date date, region string, total_data_volume_mb double, measurement_count bigint, anomalous_measurements bigint"
+    day = date(2024, 3, 1)
+    published = spark.createDataFrame([(day, "North", 1.0, 1, 0), (day, "South", 2.0, 2, 0)], schema)
+    trial = spark.createDataFrame([(day, "North", 3.0, 3, 1), (day, "West", 4.0, 4, 0)], schema)
+    assert {tuple(row)[1:] for row in gold.compare_summaries(published, trial).collect()} == {
+        ("North", 1.0, 3.0, 1, 3, 0, 1), ("South", 2.0, None, 2, None, 0, None), ("West", None, 4.0, None, 4, None, 0),
+    }
