@@ -167,15 +167,8 @@ def close_prints(prints: DataFrame, n_prints: int, radius: int = MAX_DISTANCE) -
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "a long, b long").distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE
-) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id``, the smallest id that links of fingerprints reach.
-
-    Null, empty and blank texts share the fingerprint zero, which links like any other.
-    Every row gives a row; a null id is never a component's id while another is there.
-    Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and for each fingerprint its ``component`` and ``component_id``."""
     printed, _ = materialize(fingerprints(docs, shingle_words), "fingerprints")
     # One row for each different fingerprint stands for all its documents.
     firsts, n_prints = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("first")), "first-documents")
@@ -185,20 +178,46 @@ def near_duplicates(
         "print", "first", F.coalesce("component", "print").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(least, "component").select("print", "component_id")
+    return printed, grouped.join(least, "component").select("print", "component", "component_id")
+
+
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE
+) -> DataFrame:
+    """``doc_id``, ``print`` and ``component_id``, the smallest id that links of fingerprints reach.
+
+    Null, empty and blank texts share the fingerprint zero, which links like any other.
+    Every row gives a row; a null id is never a component's id while another is there.
+    Other columns are ignored.
+    """
+    printed, named = _grouped(docs, shingle_words, radius)
     return printed.join(named, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_of_each(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, without near duplicates of a document with a smaller id.
+    """One row of ``docs``, all columns, for each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id count as one document and stay together.
+    Of rows that share this id, or if no row of the group has one, the smallest text stays.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    printed, named = _grouped(docs, shingle_words, radius)
+    # An id that one row has decides about that row; rows that share an id or have none are judged one by one.
+    shared = F.col("doc_id").isNull() | (F.count(F.lit(1)) > 1)
+    judged = printed.join(named, "print").groupBy("doc_id").agg(
+        shared.alias("shared"), F.min(F.col("doc_id") == F.col("component_id")).alias("first")
+    )
+    judged, _ = materialize(
+        judged.where("shared or not first").select(F.col("doc_id").alias("judged_id"), "shared"), "judged-ids"
+    )
+    same = docs["doc_id"].eqNullSafe(judged["judged_id"])
+    kept = docs.join(judged, same, "left_anti")
+    if judged.where("shared").isEmpty():
+        return kept
+    rows = docs.join(judged.where("shared"), same, "left_semi").select(F.struct(*docs.columns).alias("doc_id"), "text")
+    firsts = fingerprints(rows, shingle_words).join(named, "print").where("doc_id.doc_id <=> component_id")
+    one = firsts.groupBy("component").agg(F.min_by("doc_id", F.coalesce("doc_id.text", F.lit(""))).alias("row"))
+    return kept.union(one.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
