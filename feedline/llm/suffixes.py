@@ -185,7 +185,7 @@ def _repeated(suffixes: DataFrame, spark: SparkSession) -> DataFrame:
 def repeated_places(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``doc_id``, ``start``, ``count``: the runs of ``length``-byte strings that also start anywhere else.
 
-    ``docs`` has a different ``doc_id`` in every row; null texts are empty.
+    ``doc_id`` is never null, and rows that share one have the same text; null texts are empty.
     """
     spark, doc = docs.sparkSession, docs.schema["doc_id"]
     schema = _SUFFIXES.format(doc=f"doc_id {doc.dataType.simpleString()}")
@@ -234,14 +234,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     Every byte inside a string of ``length`` bytes that also starts anywhere else goes,
     the first copy included, judged on the texts as they came. ``removed_runs`` holds each
-    removed run's start and end. Texts are UTF-8 bytes, null ones empty; ``doc_id`` must
-    tell the rows apart. Existing columns of these names are replaced.
+    removed run's start and end. Texts are UTF-8 bytes, null ones empty; ids may be null or
+    shared. Existing columns of these names are replaced.
     """
-    found = repeated_places(docs, length, gram).groupBy(F.col("doc_id").alias("_place_id")).agg(
-        F.collect_list(F.struct("start", "count")).alias("_places")
-    )
     docs = docs.drop("kept_bytes", "removed_runs")
-    joined = docs.join(found, docs["doc_id"] == found["_place_id"], "left").select(*(docs[c] for c in docs.columns), "_places")
+    # Places belong to a text: beside the id, its hash tells apart rows that share an id or have none.
+    # Rows equal in both have the same places, each needed once.
+    owner = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+    found = repeated_places(docs.select(owner.alias("doc_id"), "text"), length, gram)
+    found = found.groupBy(F.col("doc_id").alias("_place_id")).agg(
+        F.collect_set(F.struct("start", "count")).alias("_places")
+    )
+    joined = docs.join(found, owner == found["_place_id"], "left").select(*(docs[c] for c in docs.columns), "_places")
     at = docs.columns.index("text")
     schema = T.StructType(docs.schema.fields).add("kept_bytes", T.BinaryType())
     run = T.StructType().add("start", T.LongType()).add("end", T.LongType())

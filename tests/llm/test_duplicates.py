@@ -71,6 +71,15 @@ def test_repeated_passages_equal_counting_all_strings(docs, no_docs, texts):
     assert suffixes.remove_repeats(no_docs).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_lose_their_own_repeats(spark, texts):
+    passage = texts[10][:250]
+    # Made-up rows: ids that are missing, shared by texts of different lengths, and repeated with their text.
+    rows = [(None, f"a {passage}"), (None, texts[11]), (1, f"{texts[12]} {passage} b"), (1, texts[13][:220]), (2, texts[15]), (2, texts[15])]
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = Counter((r.doc_id, r.kept_bytes.decode()) for r in found)
+    assert kept == Counter([(None, "a"), (None, texts[11]), (1, f"{texts[12]} b"), (1, texts[13][:220]), (2, ""), (2, "")])
+
+
 def test_stretches_of_long_texts_overlap(monkeypatch, docs, texts):
     whole = {r.doc_id: r.removed_runs for r in suffixes.remove_repeats(docs).collect()}
     places = sorted(x for start, *_ in suffixes.zones(texts[10].encode(), 200, 100) for x in start)
