@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
+    """The folder that holds the feed tables at several scales."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
@@ -29,10 +31,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001():
-    return os.path.join(data_root(), "sf0.001")
+def sf0001(data_root):
+    return os.path.join(data_root, "sf0.001")

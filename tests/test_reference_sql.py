@@ -16,10 +16,7 @@ def _norm(v):
     return v
 
 
-def _folders():
-    from conftest import data_root
-
-    root = data_root()
+def _folders(root):
     names = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(root, "odd")) else [])
     return [os.path.join(root, n) for n in names]
 
@@ -46,8 +43,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql):
-    for folder in _folders():
+def test_matches_reference_sql(spark, data_root, name, job, sql):
+    for folder in _folders(data_root):
         _compare(spark, _duck(folder), folder, job, sql)
 
 
