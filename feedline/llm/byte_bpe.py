@@ -16,6 +16,7 @@ import codecs
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -57,23 +58,30 @@ class _State:
     token boundaries so far (as bits) and the token that ends there.
     """
 
-    __slots__ = ("moves", "open", "rest", "tail")
+    __slots__ = ("key", "number", "open", "rest", "tail")
 
-    def __init__(self, tail: bytes, open_: tuple[tuple[int, int, bytes | None], ...]):
-        self.tail, self.open = tail, open_
-        self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
+    def __init__(self, key: tuple[bytes | None, bytes], number: int, open_: tuple[tuple[int, int, bytes | None], ...]):
+        self.key, self.number, self.tail, self.open = key, number, key[1], open_
         self.rest: tuple[int, ...] | None = None
 
 
 class MergeTransducer:
-    """Turns the bytes of a word into token ids in one pass; ``state_limit`` bounds its memory."""
+    """Turns the bytes of a word into token ids in one pass.
+
+    At most ``move_limit`` moves are held. When half of them are new, the older half goes,
+    but for what was used since.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], state_limit: int = 300_000):
-        self.ranks, self.state_limit = ranks, state_limit
+    def __init__(self, ranks: dict[bytes, int], move_limit: int = 500_000):
+        self.ranks, self.half = ranks, move_limit // 2
         self.stems = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.adjacent = Remembered(self._adjacent, 200_000)
+        self.adjacent = Remembered(self._adjacent, 80_000)
+        self.numbers = count()
+        # By a state's number and the next byte: the tokens written and the next state.
+        self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
         self.states: dict[tuple[bytes | None, bytes], _State] = {}
-        self.start = _State(b"", ((0, 1, None),))
+        self.older_moves, self.older_states = self.moves, self.states
+        self.start = _State((None, b""), next(self.numbers), ((0, 1, None),))
 
     def _adjacent(self, pair: tuple[bytes | None, bytes]) -> bool:
         before, token = pair
@@ -90,6 +98,14 @@ class MergeTransducer:
         return tuple(ids)
 
     def _move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
+        at = state.number << 8 | byte
+        move = self.older_moves.get(at) or self._new_move(state, byte)
+        if len(self.moves) >= self.half:
+            self.older_moves, self.older_states, self.moves, self.states = self.moves, self.states, {}, {}
+        self.moves[at], self.states[move[1].key] = move, move[1]
+        return move
+
+    def _new_move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
         tail, ranks, stems = state.tail + bytes((byte,)), self.ranks, self.stems
         end, token, going_on = len(tail), None, []
         for place in state.open:
@@ -110,20 +126,15 @@ class MergeTransducer:
         open_ = tuple((at - settled, seen >> settled, last) for at, seen, last in going_on)
         # The last token only matters while the next one can still begin right after it.
         key = open_[0][2] if open_[0][0] == 0 else None, tail[settled:]
-        if (following := self.states.get(key)) is None:
-            if len(self.states) >= self.state_limit:
-                self.states.clear()
-                self.start.moves.clear()
-            following = self.states[key] = _State(key[1], open_)
-        move = state.moves[byte] = written, following
-        return move
+        following = self.states.get(key) or self.older_states.get(key) or _State(key, next(self.numbers), open_)
+        return written, following
 
     def encode(self, word: bytes) -> list[int]:
         if (whole := self.ranks.get(word)) is not None:
             return [whole]
         state, ids = self.start, []
         for byte in word:
-            written, state = state.moves.get(byte) or self._move(state, byte)
+            written, state = self.moves.get(state.number << 8 | byte) or self._move(state, byte)
             if written:
                 ids += written
         if state.rest is None:
@@ -137,8 +148,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer, self.pattern = MergeTransducer(ranks), regex.compile(pattern)
-        self.words = WordResults(self._packed, 200_000)
-        self.matches = Remembered(self._match, 200_000)
+        self.matches = Remembered(self._match, 60_000)
+        self.words = WordResults(self._packed, 300_000, joined=True)
 
     def _match(self, match: str) -> bytes:
         ids = self.transducer.encode(match.encode())
@@ -146,7 +157,7 @@ class Encoder:
 
     def _packed(self, words: str) -> bytes:
         if words[1:].isalpha() and words[0] == " ":
-            return self.matches[words]  # a space and letters are one match
+            return self._match(words)  # a space and letters are one match
         return b"".join(map(self.matches.__getitem__, self.pattern.findall(words)))
 
     def packed(self, text: str) -> bytes:

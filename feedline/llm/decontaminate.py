@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.llm.text import read_documents, small_batches
+from feedline.plans.sizing import materialize
 
 WINDOW = 10
 #: Benchmark words sent to the tasks at once. A larger benchmark is searched in several parts.
@@ -105,35 +105,37 @@ def find_items(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> D
 
     Null and empty texts have no words and no hits; null or empty items have no windows.
     An item without an id counts as a hit but cannot be named. Repeated items count once.
-    Other columns are ignored. ``doc_id`` should tell the rows apart.
+    Other columns are ignored. Every row gives a row, whatever its id.
     """
 
-    def searched(index: Index) -> DataFrame:
+    def searched(found: DataFrame, index: Index) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                texts = [split_words(text) for text in batch.column(1).to_pylist()]
-                found = [search(words, shared.value) for words in texts]
+                sizes, hits, items = [], [], []
+                for text, *earlier in zip(*(column.to_pylist() for column in batch.columns[1:4])):
+                    words = split_words(text)
+                    hit, named = search(words, shared.value)
+                    sizes.append(len(words))
+                    hits.append(sorted(hit.union(earlier[0])))
+                    items.append(sorted(named.union(earlier[1])))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0),
-                    pa.array(map(len, texts), pa.int64()),
-                    pa.array([sorted(hit) for hit, _ in found], pa.list_(pa.int32())),
-                    pa.array([sorted(items) for _, items in found], pa.list_(pa.string())),
+                    *batch.columns[:2], pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string())),
+                    pa.array(sizes, pa.int64()),
                 ], schema.fieldNames())
 
-        return docs.select("doc_id", "text").mapInArrow(rows, schema)
-
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType())])
-    schema = schema.add("hit_words", T.ArrayType(T.IntegerType())).add("items", T.ArrayType(T.StringType()))
-    parts = [searched(index) for index in indexes(docs, benchmark, length)]
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.union, parts).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        return found.mapInArrow(rows, schema)
+
+    found = docs.select(
+        "doc_id", "text", F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"),
+        F.lit(0).cast("long").alias("n_words"),
     )
+    schema = T.StructType([T.StructField(field.name, field.dataType) for field in found.schema])
+    for number, index in enumerate(indexes(docs, benchmark, length)):
+        # Written between parts, so that one part's index is held at a time.
+        found = searched(materialize(found, "found-items")[0] if number else found, index)
+    return found.select("doc_id", "n_words", "hit_words", "items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:

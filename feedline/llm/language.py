@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.llm.text import read_documents, small_batches
+from feedline.llm.text import read_documents, sample_texts, small_batches
 
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
@@ -54,8 +54,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[lis
     At most languages x buckets sums reach the driver. Rows without a language are left out.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
-    share = min(1.0, documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    sample = sample_texts(labelled, documents, "text", "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -71,7 +70,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[lis
                 ["lang", "bucket", "n"],
             )
 
-    sums = sample.select("text", "lang").mapInArrow(counted, "lang string, bucket int, n long")
+    sums = sample.mapInArrow(counted, "lang string, bucket int, n long")
     totals = sums.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(totals["lang"].unique())
     table = np.zeros((BUCKETS + 1, len(languages)))

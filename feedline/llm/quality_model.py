@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.llm.quality_rules import Measures
-from feedline.llm.text import Remembered, read_documents, small_batches
+from feedline.llm.text import Remembered, read_documents, sample_texts, small_batches
 
 BUCKETS = 1 << 14
 #: About this many documents train the scorer; it bounds what reaches the driver.
@@ -103,8 +103,6 @@ def train(docs: DataFrame, labellers: dict = LABELLERS, documents: int = TRAININ
     number of labellers at most.
     """
     votes_of = list(labellers.values())
-    share = min(1.0, documents / max(1, docs.count()))
-    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -131,8 +129,8 @@ def train(docs: DataFrame, labellers: dict = LABELLERS, documents: int = TRAININ
         return np.zeros(BUCKETS + 1)
     good = fit_votes(np.array([p.votes for p in patterns]), np.array([p["count"] for p in patterns], "f8"))[1]
     chance = {tuple(p.votes): g for p, g in zip(patterns, good)}
-    # The filter stands before the votes, so only the sampled texts are read a second time.
-    sample = voted_rows(docs.where(sampled)).where("buckets is not null").collect()
+    # Only the sampled texts' words are looked at a second time.
+    sample = voted_rows(sample_texts(docs, documents, "text")).collect()
     return fit_scorer([(r.buckets, r["values"]) for r in sample], np.array([chance[tuple(r.votes)] for r in sample]))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.llm.text import read_documents, small_batches
+from feedline.llm.text import read_documents, sample_texts, small_batches
 
 SYMBOLS = "#*$%&|<>"
 WORD_BREAKS = " \t\n\v\f\r"
@@ -97,9 +97,15 @@ RULES: dict[str, Callable[[Measures], bool]] = {
 }
 
 
+#: Rules about length and repetition, reported apart from the others.
+BASE_RULES: dict[str, Callable[[Measures], bool]] = {
+    "few_words": lambda m: len(m.words) < MIN_WORDS,
+    "repeated_windows": lambda m: 100 * m.n_repeat_words > MAX_REPEATED_PERCENT * len(m.words),
+}
+
+
 def base_failed(measures: Measures) -> bool:
-    n_words = len(measures.words)
-    return n_words < MIN_WORDS or 100 * measures.n_repeat_words > MAX_REPEATED_PERCENT * n_words
+    return any(rule(measures) for rule in BASE_RULES.values())
 
 
 def rule_order(docs: DataFrame, rules: dict = RULES, sample_documents: int = SAMPLE_DOCUMENTS) -> list[str]:
@@ -122,8 +128,7 @@ def rule_order(docs: DataFrame, rules: dict = RULES, sample_documents: int = SAM
             {"rule": names, "seconds": [seconds[n] for n in names], "rejected": [rejected[n] for n in names]}
         )
 
-    share = min(1.0, sample_documents / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    sample = sample_texts(docs, sample_documents, "text")
     costs = sample.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         timed, "rule string, seconds double, rejected long"
     ).groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
@@ -159,7 +164,8 @@ def judge(docs: DataFrame, rules: dict = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: dict = RULES) -> DataFrame:
     """The rows of ``docs``, all columns, whose text no rule rejects; one pass without a shuffle."""
-    cascade, at = [base_failed, *(rules[name] for name in rule_order(docs, rules))], docs.columns.index("text")
+    rules, at = BASE_RULES | rules, docs.columns.index("text")
+    cascade = [rules[name] for name in rule_order(docs, rules)]
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from feedline.llm.text import Remembered, WordResults, read_documents, small_batches, tokenizer_file
+from feedline.llm.text import WordResults, read_documents, small_batches, tokenizer_file
 from feedline.plans.sizing import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -82,16 +82,12 @@ def unpack(blocks: bytes, starts: list[int], n_ids: int, first: int = 0) -> np.n
 def _encoder(vocabulary: bytes) -> WordResults:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    parts = Remembered(lambda part: struct.pack(f"<{len(ids := tokenizer.encode(part, add_special_tokens=False).ids)}I", *ids))
 
     def encoded(words: str) -> bytes:
-        # Tokens never join a letter with the mark after it, so a word is encoded once for all its endings.
-        letters = words.rstrip(".,;:!?*#$%&")
-        if len(letters) < len(words) and letters[1:].isalpha():
-            return parts[letters] + parts[words[len(letters) :]]
-        return parts[words]
+        ids = tokenizer.encode(words, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return WordResults(encoded)
+    return WordResults(encoded, joined=True)
 
 
 _FILE_SCHEMA = """shard int, first_id long, n_ids long, doc_ids array<{key}>, doc_lengths array<int>,

@@ -9,7 +9,6 @@ filter that it fails has an even number. The filters are a few bits for each lis
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.text import small_batches
+from feedline.plans.sizing import materialize
 
 #: Host, path, and what becomes of pages below them.
 RULES = [
@@ -130,7 +130,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains
     where the page's path starts with the rule's. Of equally long rules the one with the
     longer host wins; a key listed with several verdicts has the last in alphabetical order. Without a
-    fitting rule the verdict is ``unlisted``. ``page_id`` should tell the rows apart.
+    fitting rule the verdict is ``unlisted``. Every row gives a row, also repeated ones.
     """
     urls, n_pages = split_urls(pages), pages.count()
     keyed = rules.where("host is not null and path is not null").groupBy(
@@ -139,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     path_lengths = [row.length for row in keyed.select("length").distinct().orderBy("length").collect()]
     n_parts = -(-keyed.count() // PART_KEYS) or 1
 
-    def looked_up(part: int) -> DataFrame:
+    def looked_up(part: int, found: DataFrame) -> DataFrame:
         own = keyed.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part).select("key", "verdict").toPandas()
         cascades = {
             verdict: build_cascade(urls, np.fromiter(map(key_hash, keys), "u8"), path_lengths, n_pages)
@@ -153,24 +153,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
                 names = np.full(len(hashes), None, object)
                 for verdict, cascade in shared.value.items():
                     names[cascade.holds(hashes)] = verdict
-                rules, verdicts, at = [], [], 0
-                for page in keys:
-                    fits = [i for i, name in enumerate(names[at : at + len(page)]) if name is not None][:1]
-                    rules.append(page[fits[0]] if fits else None)
-                    verdicts.append(names[at + fits[0]] if fits else None)
+                rules, verdicts, at = batch.column(3).to_pylist(), batch.column(4).to_pylist(), 0
+                for row, page in enumerate(keys):
+                    # A rule from an earlier part stays unless a longer one fits here.
+                    held = len(page) if rules[row] is None else page.index(rules[row])
+                    for place, name in enumerate(names[at : at + held]):
+                        if name is not None:
+                            rules[row], verdicts[row] = page[place], name
+                            break
                     at += len(page)
-                columns = [*batch.columns, pa.array(rules, pa.string()), pa.array(verdicts, pa.string())]
+                columns = [*batch.columns[:3], pa.array(rules, pa.string()), pa.array(verdicts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "path", "rule", "verdict"])
 
-        page_id = urls.schema["page_id"].dataType.simpleString()
-        return urls.mapInArrow(judged, f"page_id {page_id}, host string, path string, rule string, verdict string")
+        return found.mapInArrow(judged, found.schema)
 
-    found = reduce(DataFrame.union, map(looked_up, range(n_parts)))
-    if n_parts > 1:
-        longest = F.max_by(F.struct("rule", "verdict"), F.struct(F.char_length("rule"), F.instr("rule", "/")))
-        found = found.groupBy("page_id", "host", "path").agg(longest.alias("best")).select(
-            "page_id", "host", "path", "best.rule", "best.verdict"
-        )
+    nothing = F.lit(None).cast("string")
+    found = urls.select("*", nothing.alias("rule"), nothing.alias("verdict"))
+    for part in range(n_parts):
+        # Written between parts, so that one part's filters are held at a time.
+        found = looked_up(part, materialize(found, "url-verdicts")[0] if part else found)
     return found.withColumn("verdict", F.coalesce("verdict", F.lit(unlisted)))
 
 

@@ -1,8 +1,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedline.llm import decontaminate, language, quality_model, quality_rules, url_filter
+from feedline.llm.text import sample_texts
 
 
 def test_measures_equal_their_definitions(docs, no_docs, texts):
@@ -43,6 +45,10 @@ def test_windows_equal_searching_every_place(spark, docs, no_docs, texts, monkey
             windows.setdefault(window, set()).update([] if i is None else [str(i)])
     for part_words in (1_000_000, 10):  # in one part, and in several
         monkeypatch.setattr(decontaminate, "PART_WORDS", part_words)
+        # Repeated rows and rows without an id stay rows of their own.
+        again = docs.where("doc_id in (14, 20)").withColumn("doc_id", F.lit(None).cast("long"))
+        both = decontaminate.find_items(docs.union(again).union(again), benchmark).where("doc_id is null").collect()
+        assert sorted(bool(row.hit_words) for row in both) == [False, False, True, True]
         for row in decontaminate.find_items(docs, benchmark).collect():
             words, hit, items = decontaminate.split_words(texts[row.doc_id]), set(), set()
             for window, names in windows.items():
@@ -70,8 +76,8 @@ def test_rules_equal_trying_each_one(spark, part_keys, monkeypatch):
     urls = URLS + [f"http://h{i}.org/{i + i % 2}/" for i in range(300)] + [f"http://s{i}.h{i}.org/{i}/p" for i in range(99)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rules = spark.createDataFrame(listed, "host string, path string, verdict string")
-    rows = url_filter.judge_urls(pages, rules).collect()
-    assert len(rows) == len(urls)
+    rows = url_filter.judge_urls(pages.union(pages.where("page_id < 20")), rules).collect()
+    assert len(rows) == len(urls) + 20
     for row in rows:
         rest = (urls[row.page_id] or "").partition("://")[2]
         host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
@@ -101,3 +107,15 @@ def test_quality_is_learned_from_votes(docs, no_docs, texts):
     assert all(found[i].good for i in range(10, 34))
     assert not any(found[i].good for i, t in texts.items() if t is None or "***" in t or "!!" in t or not t.strip())
     assert quality_model.score(no_docs, quality_model.train(no_docs)).count() == 0
+
+
+def test_few_of_many_rows_still_teach(spark):
+    """A sample is never empty, and rows that look alike count once."""
+    # Made-up rows: one text repeated without ids, and one other.
+    rows = [(None, "the same words again")] * 400 + [(None, "something else entirely")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sample_texts(docs, 1_000, "text").count() == 2
+    for wanted in (1, 1e-12):
+        assert 1 <= sample_texts(docs, wanted, "text").count() <= 2
+    many = spark.range(20_000).selectExpr("cast(id as string) as text")
+    assert 350 < sample_texts(many, 500, "text").count() < 650

@@ -21,7 +21,7 @@ def test_transducer_encodes_as_merging_does_and_decodes_back(docs, no_docs, text
 
 def test_few_states_give_the_same_tokens(texts):
     ranks = byte_bpe.parse_ranks(tokenizer_file(byte_bpe.RANKS_FILE))
-    small, large = byte_bpe.MergeTransducer(ranks, state_limit=20), byte_bpe.MergeTransducer(ranks)
+    small, large = byte_bpe.MergeTransducer(ranks, move_limit=20), byte_bpe.MergeTransducer(ranks)
     for word in (texts[10] + texts[11]).split():
         assert small.encode(word.encode()) == large.encode(word.encode())
 
@@ -76,3 +76,11 @@ def test_piece_counts_equal_greedy_matching(docs, texts):
 def test_bytes_missing_from_a_vocabulary_count_as_pieces():
     counter = token_counts.PieceCounter([b"abcd", b"bc", b"ab"])
     assert [counter.count(w) for w in (b"abcd", b"abcx", b"abc", b"bcd", b"")] == [1, 3, 2, 2, 0]
+
+
+def test_long_words_are_not_remembered():
+    """Texts without spaces are single words; holding them would fill a worker's memory."""
+    encoder = byte_bpe.Encoder(byte_bpe.parse_ranks(tokenizer_file(byte_bpe.RANKS_FILE)))
+    for start in range(40):
+        encoder.packed("".join(chr(0x4E00 + (start * 97 + i * 31) % 5_000) for i in range(3_000)))
+    assert max(map(len, [*encoder.words.first, *encoder.words.later, *encoder.matches, "x"])) <= 64
