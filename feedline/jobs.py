@@ -227,7 +227,7 @@ def _fresh_warehouse(spark: SparkSession):
     from feedline.plans.sizing import scratch_folder
     from feedline.plans.warehouse import Warehouse
 
-    return Warehouse(scratch_folder(spark, "warehouse"))
+    return Warehouse.apart(scratch_folder(spark, "warehouse"))
 
 
 def _full_load(spark: SparkSession, folder: str, **kwargs):
@@ -247,14 +247,16 @@ def _dates(values) -> list:
 
 def bronze_ingest(spark: SparkSession, folder: str, run_dates: list[str] | None = None) -> DataFrame:
     """Land the deliveries of ``run_dates`` (default all) in bronze and return bronze."""
-    from feedline.plans.daily import LoadResult, land_bronze, run_dates_of
+    from feedline.plans.daily import LoadResult, flush_row_counts, land_bronze, run_dates_of
     from feedline.plans.warehouse import read_layer
 
     landing = read_landing_tables(spark, folder)
     warehouse = _fresh_warehouse(spark)
     dates = run_dates_of(landing) if run_dates is None else run_dates
     batch_ = FeedBatch(landing, run_dates=dates)
-    land_bronze(spark, batch_, warehouse, "bronze", LoadResult("bronze", dates, []))
+    result = LoadResult("bronze", dates, [])
+    land_bronze(spark, batch_, warehouse, "bronze", result)
+    flush_row_counts(spark, warehouse, result)
     return read_layer(spark, warehouse.bronze).select(
         "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength",
         "data_volume_mb", "_source_file", "_ingested_at", "_run_date",
@@ -281,7 +283,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, folder: str, event_dates: list[str] | None = None) -> DataFrame:
     """Rebuild gold and reports for ``event_dates`` (default every silver date) from silver."""
-    from feedline.plans.daily import LoadResult, refresh_gold, write_reports
+    from feedline.plans.daily import LoadResult, flush_row_counts, refresh_gold, write_reports
     from feedline.plans.warehouse import read_layer
 
     _, warehouse, result = _full_load(spark, folder)
@@ -289,8 +291,10 @@ def gold_build(spark: SparkSession, folder: str, event_dates: list[str] | None =
     dates = _dates(event_dates) if event_dates is not None else sorted(
         r[0] for r in silver.select("event_date").distinct().collect()
     )
-    refresh_gold(spark, warehouse, dates, TOWER_FEED, result.run_id, LoadResult(result.run_id, [], dates))
+    rebuilt = LoadResult(f"{result.run_id}-gold", [], dates)
+    refresh_gold(spark, warehouse, dates, TOWER_FEED, rebuilt.run_id, rebuilt)
     write_reports(spark, warehouse, dates)
+    flush_row_counts(spark, warehouse, rebuilt)
     return read_layer(spark, warehouse.gold_daily).where(F.col("event_date").isin(dates)).select(
         *gold.DAILY_COLUMNS
     )
@@ -345,7 +349,7 @@ def withdraw_bad_delivery(spark: SparkSession, folder: str, delivery_ids: list[i
     """Load everything, withdraw ``delivery_ids`` and return the rebuilt daily rows of the touched dates.
 
     Without ids, the accepted delivery with the highest rejected share (ties
-    to the higher id) is withdrawn: the one a team would suspect first.
+    to the lower id) is withdrawn: the one a team would suspect first.
     """
     from feedline.plans.repairs import withdraw_deliveries
     from feedline.plans.warehouse import read_layer
@@ -353,7 +357,7 @@ def withdraw_bad_delivery(spark: SparkSession, folder: str, delivery_ids: list[i
     landing, warehouse, _ = _full_load(spark, folder)
     if delivery_ids is None:
         b = FeedBatch(landing)
-        worst = b.gate.where("passed").orderBy(F.col("fraction").desc_nulls_last(), F.col("delivery_id").desc()).limit(1)
+        worst = b.gate.where("passed").orderBy(F.col("fraction").desc_nulls_last(), "delivery_id").limit(1)
         delivery_ids = [r[0] for r in worst.select("delivery_id").collect()]
     result = withdraw_deliveries(spark, landing, warehouse, delivery_ids)
     return read_layer(spark, warehouse.gold_daily).where(
@@ -366,8 +370,8 @@ def late_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
     from feedline.plans.repairs import merge_corrections
     from feedline.plans.warehouse import read_layer
 
-    _, warehouse, _ = _full_load(spark, folder)
-    merge_corrections(spark, warehouse, read_table(spark, folder, "corrections"))
+    landing, warehouse, _ = _full_load(spark, folder)
+    merge_corrections(spark, landing, warehouse, read_table(spark, folder, "corrections"))
     return read_layer(spark, warehouse.silver).select(*refine.SILVER_COLUMNS)
 
 
@@ -381,6 +385,14 @@ def quarantine_replay(
     return replay_quarantine(spark, landing, warehouse, signal_min, signal_max)
 
 
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything, and list the partitions of the tables by which users find the layers."""
+    from feedline.plans.catalog import list_partitions
+
+    _, warehouse, _ = _full_load(spark, folder)
+    return list_partitions(spark, warehouse)
+
+
 def small_file_compaction(spark: SparkSession, folder: str, layer: str = "bronze") -> DataFrame:
     """Load everything, compact ``layer`` ('bronze' or 'silver') and return rows per partition."""
     from feedline.plans.compaction import compact_layer

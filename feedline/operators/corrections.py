@@ -39,6 +39,7 @@ def effective_corrections(corrections: DataFrame, contract: FeedContract = TOWER
         & F.col("data_volume_mb").between(*contract.field("data_volume_mb").limits)
         & F.col("unix_timestamp").between(*contract.field("timestamp").limits)
         & (F.col("region") != "")
+        & F.col("tower_id").isNotNull()
     )
     applies = (F.col("action") == "delete") | ((F.col("action") == "upsert") & F.coalesce(valid_upsert, F.lit(False)))
     return latest.withColumn("applies", applies)

@@ -1,8 +1,8 @@
 """Gold aggregates and the operational queries over them.
 
-Hourly and daily tables are both built from silver: distinct towers and
-rounded means do not roll up from hours to days. Volumes and signals are
-summed as exact decimals and rounded half away from zero.
+Both tables come from one pass over silver: sums, counts and a bitmap of towers for each
+hour and region. Bitmaps give exact distinct counts and can be united, so hours roll up to
+days. Volumes and signals are summed as exact decimals and rounded half away from zero.
 """
 
 from __future__ import annotations
@@ -27,53 +27,56 @@ DAILY_COLUMNS = DAILY_GRAIN + (
 )
 
 
-def _beyond_decimals() -> Column:
+def _beyond_decimals(volume: str = "data_volume_mb") -> Column:
     """Valid volumes too large for an exact sum; they are summed as doubles beside it."""
-    return F.abs("data_volume_mb") >= LARGEST_EXACT
+    return F.abs(volume) >= LARGEST_EXACT
 
 
-def _measures(contract: FeedContract, with_anomalies: bool):
+def hourly_profile(silver: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+    """Sums, counts and towers per event date, hour and region: what both gold tables are made of.
+
+    Towers stand in one row for each range of 32,768 ids, as one bit each.
+    """
     s = contract.exact_scale
-    aggs = [
-        F.sum(F.when(~_beyond_decimals(), exact_decimal("data_volume_mb", s))).alias("_vol"),
-        F.sum(F.when(_beyond_decimals(), F.col("data_volume_mb"))).alias("_vast"),
-        F.sum(exact_decimal("signal_strength", s)).alias("_sig"),
+    return silver.groupBy(*HOURLY_GRAIN, F.bitmap_bucket_number("tower_id").alias("tower_range")).agg(
+        F.sum(F.when(~_beyond_decimals(), exact_decimal("data_volume_mb", s))).alias("volume"),
+        F.sum(F.when(_beyond_decimals(), F.col("data_volume_mb"))).alias("vast_volume"),
+        F.sum(exact_decimal("signal_strength", s)).alias("signal"),
         F.count(F.lit(1)).alias("measurement_count"),
-        F.count_distinct("tower_id").alias("active_towers"),
-    ]
-    if with_anomalies:
-        aggs.append(F.count_if("is_volume_anomaly").alias("anomalous_measurements"))
-    return aggs
+        F.count_if("is_volume_anomaly").alias("anomalous_measurements"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("tower_id")).alias("towers"),
+    )
 
 
-def _finish(df: DataFrame, grain, contract: FeedContract, with_anomalies: bool) -> DataFrame:
+def _summary(profile: DataFrame, grain: tuple[str, ...], columns: tuple[str, ...], contract: FeedContract) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("volume", "vast_volume", "signal", "measurement_count", "anomalous_measurements")]
+    ranges = profile.groupBy(*grain, "tower_range").agg(
+        *sums, F.bitmap_count(F.bitmap_or_agg("towers")).alias("active_towers")
+    )
     d = contract.report_decimals
-    cols = [
-        *grain,
-        (F.coalesce(sum_half_away(F.col("_vol"), d), F.lit(0.0)) + F.coalesce("_vast", F.lit(0.0))).alias(
-            "total_data_volume_mb"
-        ),
-        mean_half_away(F.col("_sig"), F.col("measurement_count"), contract.exact_scale, d).alias(
-            "avg_signal_strength"
-        ),
-        F.col("measurement_count").cast("bigint").alias("measurement_count"),
-        F.col("active_towers").cast("bigint").alias("active_towers"),
-    ]
-    if with_anomalies:
-        cols.append(F.col("anomalous_measurements").cast("bigint").alias("anomalous_measurements"))
-    return df.select(*cols)
+    mean = mean_half_away(F.col("signal"), F.col("measurement_count"), contract.exact_scale, d)
+    total = F.coalesce(sum_half_away(F.col("volume"), d), F.lit(0.0)) + F.coalesce("vast_volume", F.lit(0.0))
+    return ranges.groupBy(*grain).agg(*sums, F.sum("active_towers").alias("active_towers")).withColumns(
+        {"total_data_volume_mb": total, "avg_signal_strength": mean}
+    ).select(*columns)
+
+
+def hourly_of(profile: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+    return _summary(profile, HOURLY_GRAIN, HOURLY_COLUMNS, contract)
+
+
+def daily_of(profile: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+    return _summary(profile, DAILY_GRAIN, DAILY_COLUMNS, contract)
 
 
 def region_hourly_metrics(silver: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
     """Volume, mean signal, rows and distinct towers per event date, hour and region."""
-    agg = silver.groupBy(*HOURLY_GRAIN).agg(*_measures(contract, False))
-    return _finish(agg, HOURLY_GRAIN, contract, False)
+    return hourly_of(hourly_profile(silver, contract), contract)
 
 
 def region_daily_summary(silver: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
     """The hourly measures per event date and region, plus flagged rows."""
-    agg = silver.groupBy(*DAILY_GRAIN).agg(*_measures(contract, True))
-    return _finish(agg, DAILY_GRAIN, contract, True)
+    return daily_of(hourly_profile(silver, contract), contract)
 
 
 def approx_active_towers_hourly(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -95,11 +98,13 @@ def hourly_preview(hourly: DataFrame, n: int = 12) -> DataFrame:
 
 def busiest_regions(daily: DataFrame, as_of: str = "2024-03-31") -> DataFrame:
     """Regions by volume since seven days before ``as_of`` (eight dates, no upper bound)."""
-    since = F.date_sub(F.to_date(F.lit(as_of)), 7)
+    since, volume = F.date_sub(F.to_date(F.lit(as_of)), 7), "total_data_volume_mb"
+    exact = F.sum(F.when(~_beyond_decimals(volume), exact_decimal(volume, 2))).cast("double")
+    vast = F.sum(F.when(_beyond_decimals(volume), F.col(volume)))
+    total = F.coalesce(exact, F.lit(0.0)) + F.coalesce(vast, F.lit(0.0))
     return (
         daily.where(F.col("event_date") >= since)
-        .groupBy("region")
-        .agg(F.sum(exact_decimal("total_data_volume_mb", 2)).cast("double").alias("volume_7d"))
+        .groupBy("region").agg(total.alias("volume_7d"))
         .orderBy(F.col("volume_7d").desc())
     )
 

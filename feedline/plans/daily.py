@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED, FeedContract
 from feedline.operators import gold, refine
+from feedline.operators.corrections import apply_corrections, corrections_on
 from feedline.operators.events import misnamed_for, validation_events
 from feedline.plans.feed import LINEAGE, FeedBatch
 from feedline.plans.sizing import materialize
@@ -33,8 +34,9 @@ from feedline.plans.warehouse import (
     append_events,
     clear_partitions,
     log_row_counts,
+    read_corrections,
     read_layer,
-    read_released,
+    read_rejudged,
     read_withdrawn,
     replace_partitions,
 )
@@ -110,9 +112,12 @@ def rebuild_silver_and_gold(
     exclude: list[int] | None = None,
     stop_after: str | None = None,
     loaded: FeedBatch | None = None,
+    corrections: DataFrame | None = None,
 ) -> None:
     """Rebuild silver, gold and reports for ``event_dates`` from bronze.
 
+    ``corrections`` are those to apply; without them, all that were merged before.
+
     When every contributing run date was just loaded by ``loaded``, its plan
     (whose profile is already materialised) is reused instead of rereading
     the same rows from bronze.
@@ -126,12 +131,15 @@ def rebuild_silver_and_gold(
     elif contributing:
         source = FeedBatch(
             bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
-            exclude=exclude, ingested_at=ingested_at, released=read_released(spark, warehouse),
+            exclude=exclude, ingested_at=ingested_at, rejudged=read_rejudged(spark, warehouse),
         )
         silver = source.silver.where(F.col("event_date").isin(event_dates))
     else:
         silver = spark.createDataFrame([], warehouse.silver.schema)
-    silver = reapply_corrections(spark, warehouse, silver, contract, event_dates)
+    if corrections is None:
+        corrections = read_corrections(spark, warehouse)
+    if corrections is not None:
+        silver = apply_corrections(silver, corrections_on(corrections, event_dates), contract, applied_at=ingested_at)
     result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
     _maybe_stop(stop_after, "silver")
     refresh_gold(spark, warehouse, event_dates, contract, run_id, result)
@@ -140,22 +148,11 @@ def rebuild_silver_and_gold(
     _maybe_stop(stop_after, "reports")
 
 
-def reapply_corrections(spark, warehouse, silver, contract, event_dates):
-    """Apply the corrections merged earlier to rebuilt silver rows, so reloads keep them."""
-    from feedline.operators.corrections import apply_corrections, corrections_on
-    from feedline.plans.warehouse import path_exists
-
-    path = warehouse.applied("corrections")
-    if not path_exists(spark, path):
-        return silver
-    applied = corrections_on(spark.read.parquet(path), event_dates)
-    return apply_corrections(silver, applied, contract, applied_at=None)
-
-
 def refresh_gold(spark, warehouse, event_dates, contract, run_id, result) -> None:
+    """Rebuild both gold tables for ``event_dates``, in one pass over their silver rows."""
     silver = read_layer(spark, warehouse.silver).where(F.col("event_date").isin(event_dates))
-    hourly = gold.region_hourly_metrics(silver, contract)
-    daily = gold.region_daily_summary(silver, contract)
+    profile, _ = materialize(gold.hourly_profile(silver, contract), "hourly-profile")
+    hourly, daily = gold.hourly_of(profile, contract), gold.daily_of(profile, contract)
     for layer, df in ((warehouse.gold_hourly, hourly), (warehouse.gold_daily, daily)):
         result.row_counts[layer.name] = replace_partitions(df, layer, event_dates)
 
@@ -206,7 +203,7 @@ def land_bronze(
     )
     result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, batch.run_dates)
     landed = read_layer(spark, warehouse.bronze).where(F.col("_run_date").isin(batch.run_dates))
-    return batch.over(landed.drop(*LINEAGE, "_ingested_at"), read_released(spark, warehouse))
+    return batch.over(landed.drop(*LINEAGE, "_ingested_at"), read_rejudged(spark, warehouse))
 
 
 def record_event_dates(spark: SparkSession, batch: FeedBatch, warehouse: Warehouse) -> tuple[list, DataFrame]:
@@ -232,8 +229,11 @@ def check_deliveries(
     stop_after: str | None = None, write_events=None, include_misnamed: bool = False,
 ) -> None:
     """Write the quarantine of the batch's run dates, append its events, note failures."""
+    # The profile has counted the rejected rows already.
+    dates = F.date_format("run_date", batch.contract.run_date_format)
+    rejected = {row[0]: row[1] for row in batch.row_summary.groupBy(dates).agg(F.sum("rejected_rows")).collect()}
     result.row_counts["quarantine"] = replace_partitions(
-        batch.quarantine, warehouse.quarantine, batch.run_dates
+        batch.quarantine, warehouse.quarantine, batch.run_dates, rejected
     )
     _maybe_stop(stop_after, "quarantine")
     if write_events is None:

@@ -37,9 +37,9 @@ class FeedBatch:
 
     ``run_dates`` (``yyyyMMdd`` strings) restricts the batch to deliveries
     named for those run dates; ``exclude`` drops delivery ids as if they had
-    never arrived. ``contract`` carries every rule and threshold. ``released``
-    names lines (``delivery_id``, ``line_no``) that count as valid although they
-    break a rule, because a quarantine replay let them pass.
+    never arrived. ``contract`` carries every rule and threshold. ``rejudged``
+    gives lines (``delivery_id``, ``line_no``) the ``reason`` that a quarantine replay
+    left them, '' for those that it let pass.
     """
 
     def __init__(
@@ -51,7 +51,7 @@ class FeedBatch:
         ingested_at: datetime | None = None,
         materialize: bool = True,
         each_current: bool = False,
-        released: DataFrame | None = None,
+        rejudged: DataFrame | None = None,
     ):
         self.landing = landing
         self.contract = contract or landing.contract or TOWER_FEED
@@ -60,16 +60,21 @@ class FeedBatch:
         self.ingested_at = ingested_at or datetime.now(timezone.utc).replace(microsecond=0)
         self.materialize = materialize
         self.each_current = each_current
-        self.released = released
+        self.rejudged = rejudged
+        self.parse_once = False
 
-    def over(self, lines: DataFrame, released: DataFrame | None = None) -> FeedBatch:
-        """The same batch with its lines read from elsewhere; the manifest's verdicts are reused."""
+    def over(self, lines: DataFrame, rejudged: DataFrame | None = None) -> FeedBatch:
+        """The same batch with its lines read from elsewhere; the manifest's verdicts are reused.
+
+        The checked lines are written once, for all the steps of a load that read them.
+        """
         landing = Landing(self.landing.deliveries, lines, self.landing.contract)
         other = FeedBatch(
             landing, self.contract, self.run_dates, self.exclude, self.ingested_at, self.materialize,
-            self.each_current, released,
+            self.each_current, rejudged,
         )
         other.__dict__["_checks_table"] = self._checks_table
+        other.parse_once = True
         return other
 
     @property
@@ -145,15 +150,16 @@ class FeedBatch:
     def annotated(self) -> DataFrame:
         """Lines of processed deliveries with typed helpers and ``reason``."""
         lines = rows.annotate(self._lines_of(self.processed), self.contract)
-        if self.released is None:
+        if self.rejudged is not None:
+            reason = F.coalesce("replayed_reason", "reason")
+            lines = (
+                lines.join(self.rejudged.withColumnRenamed("reason", "replayed_reason"), ["delivery_id", "line_no"], "left")
+                .withColumns({"is_valid": reason == "", "reason": reason})
+                .drop("replayed_reason")
+            )
+        if not self.parse_once:
             return lines
-        released = self.released.select("delivery_id", "line_no").distinct().withColumn("is_released", F.lit(True))
-        valid = F.col("is_valid") | F.coalesce("is_released", F.lit(False))
-        return (
-            lines.join(released, ["delivery_id", "line_no"], "left")
-            .withColumns({"is_valid": valid, "reason": F.when(valid, "").otherwise(F.col("reason"))})
-            .drop("is_released")
-        )
+        return materialize(lines, "checked-lines")[0]
 
     @cached_property
     def _profile_table(self) -> tuple[DataFrame, bool]:

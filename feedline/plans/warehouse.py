@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from feedline.operators.events import EVENT_SCHEMA
 from feedline.operators.gold import DAILY_COLUMNS, HOURLY_COLUMNS
+from feedline.plans.catalog import add_partitions, open_table, use_own_files
+from feedline.plans.files import path_exists
 
 RAW_STRING_FIELDS = ("tower_id", "region", "timestamp", "signal_strength", "data_volume_mb")
 
@@ -80,46 +82,77 @@ class Layer:
     path: str
     partition: str
     schema: T.StructType
+    table: str
+    comment: str
     fmt: str = "parquet"
 
     @property
     def data_schema(self) -> T.StructType:
         return T.StructType([f for f in self.schema.fields if f.name != self.partition])
 
+    @property
+    def compacted(self) -> str:
+        """Where compaction puts its copies."""
+        return f"{self.path}-compacted"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one warehouse; any Hadoop URI works as ``root``."""
+    """Folders and tables of one warehouse; any Hadoop URI works as ``root``.
+
+    Users find the layers as tables such as ``silver.network_metrics``. ``prefix`` stands
+    before the database names, to keep several warehouses in one catalog apart.
+    """
 
     root: str
+    prefix: str = ""
+
+    @classmethod
+    def apart(cls, root: str) -> Warehouse:
+        """A warehouse with database names of its own."""
+        return cls(root, f"w{os.urandom(6).hex()}_")
+
+    def _layer(self, name: str, database: str, table: str, *others) -> Layer:
+        return Layer(name, self._p(database, table), *others[:2], f"{self.prefix}{database}.{table}", *others[2:])
+
+    @property
+    def layers(self) -> tuple[Layer, ...]:
+        """Those that users query."""
+        return self.bronze, self.quarantine, self.silver, self.gold_hourly, self.gold_daily
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     @property
     def bronze(self) -> Layer:
-        return Layer("bronze", self._p("bronze", "network_metrics"), "_run_date", BRONZE_SCHEMA)
+        return self._layer("bronze", "bronze", "network_metrics", "_run_date", BRONZE_SCHEMA,
+                           "Delivered lines as text, by the run date that their file names")
 
     @property
     def quarantine(self) -> Layer:
-        return Layer("quarantine", self._p("quarantine", "network_metrics"), "_run_date", QUARANTINE_SCHEMA, "csv")
+        return self._layer("quarantine", "quarantine", "network_metrics", "_run_date", QUARANTINE_SCHEMA,
+                           "Lines that break a row rule, with all reasons", "csv")
 
     @property
     def silver(self) -> Layer:
-        return Layer("silver", self._p("silver", "network_metrics"), "event_date", SILVER_SCHEMA)
+        return self._layer("silver", "silver", "network_metrics", "event_date", SILVER_SCHEMA,
+                           "One typed reading for each tower, region and second")
 
     @property
     def gold_hourly(self) -> Layer:
-        return Layer("gold_hourly", self._p("gold", "region_hourly_metrics"), "event_date", HOURLY_SCHEMA)
+        return self._layer("gold_hourly", "gold", "region_hourly_metrics", "event_date", HOURLY_SCHEMA,
+                           "Traffic and signal of each region by hour")
 
     @property
     def gold_daily(self) -> Layer:
-        return Layer("gold_daily", self._p("gold", "region_daily_summary"), "event_date", DAILY_SCHEMA)
+        return self._layer("gold_daily", "gold", "region_daily_summary", "event_date", DAILY_SCHEMA,
+                           "Traffic, signal and volume outliers of each region by day")
 
     @property
     def pairs(self) -> Layer:
         """Event dates each run date's lines fall on (state for rebuilds)."""
-        return Layer("pairs", self._p("state", "run_event_dates"), "_run_date", PAIRS_SCHEMA)
+        return self._layer("pairs", "state", "run_event_dates", "_run_date", PAIRS_SCHEMA,
+                           "Event dates that the accepted rows of each run date fall on")
 
     def reports(self, kind: str) -> str:
         return self._p("reports", kind)
@@ -140,25 +173,9 @@ class Warehouse:
         return self._p("state", "withdrawn_deliveries")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_layer(spark: SparkSession, layer: Layer) -> DataFrame:
-    """Read a layer with its declared schema (partition column typed), empty if absent."""
-    if not path_exists(spark, layer.path):
-        return spark.createDataFrame([], layer.schema)
-    reader = spark.read.schema(layer.schema).option("basePath", layer.path)
-    if layer.fmt == "csv":
-        # An unquoted empty field is NULL and a quoted one ("") the empty string:
-        # the NULL marker is set to a character that never occurs in the files.
-        return (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0001")
-                .option("emptyValue", "").csv(layer.path))
-    return reader.parquet(layer.path)
+    """The layer's current rows, found through its catalog table; none if nothing was written."""
+    return spark.table(open_table(spark, layer))
 
 
 def _partition_text(value) -> str:
@@ -174,25 +191,30 @@ def _writer(df: DataFrame, layer: Layer):
     return w.format(layer.fmt).partitionBy(layer.partition)
 
 
-def replace_partitions(df: DataFrame, layer: Layer, values: list) -> dict[str, int]:
-    """Make each partition in ``values`` hold exactly the rows of ``df`` for it.
+def replace_partitions(df: DataFrame, layer: Layer, values: list, counts: dict[str, int] | None = None) -> dict[str, int]:
+    """Make each partition in ``values`` hold exactly the rows of ``df`` for it, in few files.
 
     ``df`` must only hold rows of those partitions. The write observes which of them
-    got rows; the others are emptied. Returns the rows per partition, counted on the
-    written files, whose footers hold the counts.
+    got rows; the others are emptied. Returns the rows per partition: ``counts`` if the caller
+    knows them, else those in the footers of the written files.
     """
     spark = df.sparkSession
-    values = sorted(set(values), key=_partition_text)
-    if not values:
+    texts = sorted(set(map(_partition_text, values)))
+    if not texts:
         return {}
+    use_own_files(spark, layer, texts)
     obs = Observation(f"{layer.name}_{os.urandom(4).hex()}")
     rows = df.select(*[f.name for f in layer.schema.fields])
     written = F.collect_set(F.col(layer.partition).cast("string")).alias("written")
-    _writer(rows.observe(obs, written), layer).save(layer.path)
-    counts = dict.fromkeys(map(_partition_text, values), 0)
-    clear_partitions(spark, layer.data_schema, layer.fmt, layer.path, layer.partition, set(counts) - set(obs.get["written"]))
-    per_partition = read_layer(spark, layer).where(F.col(layer.partition).isin(values)).groupBy(layer.partition).count()
-    return counts | {_partition_text(row[0]): row[1] for row in per_partition.collect()}
+    # Without it every task would write a file into every partition.
+    _writer(rows.hint("rebalance", layer.partition).observe(obs, written), layer).save(layer.path)
+    filled = set(obs.get["written"])
+    clear_partitions(spark, layer.data_schema, layer.fmt, layer.path, layer.partition, set(texts) - filled)
+    add_partitions(spark, layer, filled)
+    if counts is None:
+        found = read_layer(spark, layer).where(F.col(layer.partition).isin(list(values)))
+        counts = {_partition_text(row[0]): row[1] for row in found.groupBy(layer.partition).count().collect()}
+    return {text: int(counts.get(text, 0)) for text in texts}
 
 
 def clear_partitions(spark: SparkSession, schema: T.StructType, fmt: str, path: str, column: str, values: set[str]) -> None:
@@ -233,10 +255,19 @@ WITHDRAWN_SCHEMA = T.StructType([
 ])
 
 
-def read_released(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
-    """Lines that quarantine replays let pass, if there were any."""
-    path = warehouse.applied("released_lines")
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+REJUDGED_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()), T.StructField("replayed_at", T.TimestampType()),
+])
+
+
+def read_rejudged(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """The latest reason that quarantine replays gave to lines, if there were any replays."""
+    path = warehouse.applied("rejudged_lines")
+    if not path_exists(spark, path):
+        return None
+    lines = spark.read.schema(REJUDGED_SCHEMA).parquet(path)
+    return lines.groupBy("delivery_id", "line_no").agg(F.max_by("reason", F.struct("replayed_at", "reason")).alias("reason"))
 
 
 def read_withdrawn(spark: SparkSession, warehouse: Warehouse) -> list[int]:
@@ -245,3 +276,9 @@ def read_withdrawn(spark: SparkSession, warehouse: Warehouse) -> list[int]:
         return []
     return sorted(r[0] for r in spark.read.schema(WITHDRAWN_SCHEMA).json(warehouse.withdrawn)
                   .select("delivery_id").distinct().collect())
+
+
+def read_corrections(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """All corrections merged so far, if there were any."""
+    path = warehouse.applied("corrections")
+    return spark.read.parquet(path) if path_exists(spark, path) else None

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedline.plans.files import path_exists
 from feedline.plans.sizing import materialize, sized_broadcast
-from feedline.plans.warehouse import path_exists
 from feedline.sources.landing import MANIFEST_COLUMNS, Landing
 
 READING_COLUMNS = (

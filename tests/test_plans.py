@@ -33,7 +33,7 @@ def test_readings_scan_prunes_columns(spark, sf0001):
 
 def test_partition_filters_reach_layer_scans(spark, sf0001, tmp_path):
     landing = read_landing_tables(spark, sf0001)
-    wh = Warehouse(str(tmp_path / "wh"))
+    wh = Warehouse.apart(str(tmp_path / "wh"))
     load_run_dates(spark, landing, wh, ["20240301", "20240302"])
     day = datetime.date(2024, 3, 2)
     silver = read_layer(spark, wh.silver).where(F.col("event_date") == F.lit(day))

@@ -34,7 +34,7 @@ def good(delivery, day=0, towers=range(100, 112), region="North"):
 
 @pytest.fixture
 def warehouse(tmp_path):
-    return Warehouse(str(tmp_path / "lake"))
+    return Warehouse.apart(str(tmp_path / "lake"))
 
 
 def silver(spark, warehouse):

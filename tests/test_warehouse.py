@@ -24,7 +24,7 @@ def landing(spark, sf0001):
 
 @pytest.fixture(scope="module")
 def full(spark, landing, tmp_path_factory):
-    wh = Warehouse(str(tmp_path_factory.mktemp("wh_full")))
+    wh = Warehouse.apart(str(tmp_path_factory.mktemp("wh_full")))
     result = load_run_dates(spark, landing, wh)
     return wh, result
 
@@ -41,7 +41,7 @@ def test_full_load_equals_single_plan(spark, landing, full, sf0001):
 def test_later_dates_first_then_rerun(spark, landing, full, tmp_path_factory):
     """Loading the later half before the earlier one, then rerunning a day, gives the full load."""
     wh_full, _ = full
-    wh = Warehouse(str(tmp_path_factory.mktemp("wh_halves")))
+    wh = Warehouse.apart(str(tmp_path_factory.mktemp("wh_halves")))
     dates = run_dates_of(landing)
     half = len(dates) // 2
     load_run_dates(spark, landing, wh, dates[half:])
