@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED, FeedContract
-from feedline.operators import audit, deliveries as dlv, gold, master, monitoring, refine, rows, trends
+from feedline.operators import audit, deliveries as dlv, gold, master, monitoring, refine, revisions, rows, trends
 from feedline.plans.feed import FeedBatch
 from feedline.sources.landing import read_landing_tables, read_table
 
@@ -164,6 +164,12 @@ def hourly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's regional report as first issued and as it stands after late files, rows and re-uploads."""
+    uploads = batch(spark, folder, each_current=True)
+    return revisions.report_revisions(uploads.flagged, revisions.upload_intervals(uploads.landing.deliveries))
+
+
 def hourly_signal_heatmap(
     spark: SparkSession, folder: str, first: str | None = None, last: str | None = None
 ) -> DataFrame:

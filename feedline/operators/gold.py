@@ -32,13 +32,15 @@ def _beyond_decimals(volume: str = "data_volume_mb") -> Column:
     return F.abs(volume) >= LARGEST_EXACT
 
 
-def hourly_profile(silver: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
+def hourly_profile(silver: DataFrame, contract: FeedContract = TOWER_FEED, apart: tuple[str, ...] = ()) -> DataFrame:
     """Sums, counts and towers per event date, hour and region: what both gold tables are made of.
 
+    Rows that differ in the columns ``apart`` are kept apart.
+
     Towers stand in one row for each range of 32,768 ids, as one bit each.
     """
     s = contract.exact_scale
-    return silver.groupBy(*HOURLY_GRAIN, F.bitmap_bucket_number("tower_id").alias("tower_range")).agg(
+    return silver.groupBy(*apart, *HOURLY_GRAIN, F.bitmap_bucket_number("tower_id").alias("tower_range")).agg(
         F.sum(F.when(~_beyond_decimals(), exact_decimal("data_volume_mb", s))).alias("volume"),
         F.sum(F.when(_beyond_decimals(), F.col("data_volume_mb"))).alias("vast_volume"),
         F.sum(exact_decimal("signal_strength", s)).alias("signal"),
@@ -65,8 +67,8 @@ def hourly_of(profile: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFr
     return _summary(profile, HOURLY_GRAIN, HOURLY_COLUMNS, contract)
 
 
-def daily_of(profile: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:
-    return _summary(profile, DAILY_GRAIN, DAILY_COLUMNS, contract)
+def daily_of(profile: DataFrame, contract: FeedContract = TOWER_FEED, apart: tuple[str, ...] = ()) -> DataFrame:
+    return _summary(profile, apart + DAILY_GRAIN, apart + DAILY_COLUMNS, contract)
 
 
 def region_hourly_metrics(silver: DataFrame, contract: FeedContract = TOWER_FEED) -> DataFrame:

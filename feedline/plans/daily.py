@@ -19,6 +19,7 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from feedline.operators import gold, refine
 from feedline.operators.corrections import apply_corrections, corrections_on
 from feedline.operators.events import misnamed_for, validation_events
 from feedline.plans.feed import LINEAGE, FeedBatch
+from feedline.plans.journal import COMPLETE, Journal
 from feedline.plans.sizing import materialize
 from feedline.plans.warehouse import (
     Warehouse,
@@ -113,6 +115,7 @@ def rebuild_silver_and_gold(
     stop_after: str | None = None,
     loaded: FeedBatch | None = None,
     corrections: DataFrame | None = None,
+    journal: Journal | None = None,
 ) -> None:
     """Rebuild silver, gold and reports for ``event_dates`` from bronze.
 
@@ -124,23 +127,26 @@ def rebuild_silver_and_gold(
     """
     if not event_dates:
         return
-    pairs = read_layer(spark, warehouse.pairs)
-    contributing = _collect_dates(pairs.where(F.col("event_date").isin(event_dates)), "_run_date")
-    if contributing and loaded is not None and set(contributing) <= set(loaded.run_dates or []):
-        silver = loaded.silver.where(F.col("event_date").isin(event_dates))
-    elif contributing:
-        source = FeedBatch(
-            bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
-            exclude=exclude, ingested_at=ingested_at, rejudged=read_rejudged(spark, warehouse),
-        )
-        silver = source.silver.where(F.col("event_date").isin(event_dates))
-    else:
-        silver = spark.createDataFrame([], warehouse.silver.schema)
-    if corrections is None:
-        corrections = read_corrections(spark, warehouse)
-    if corrections is not None:
-        silver = apply_corrections(silver, corrections_on(corrections, event_dates), contract, applied_at=ingested_at)
-    result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
+    if journal is None or journal.needs("silver"):
+        pairs = read_layer(spark, warehouse.pairs)
+        contributing = _collect_dates(pairs.where(F.col("event_date").isin(event_dates)), "_run_date")
+        if contributing and loaded is not None and set(contributing) <= set(loaded.run_dates or []):
+            silver = loaded.silver.where(F.col("event_date").isin(event_dates))
+        elif contributing:
+            source = FeedBatch(
+                bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
+                exclude=exclude, ingested_at=ingested_at, rejudged=read_rejudged(spark, warehouse),
+            )
+            silver = source.silver.where(F.col("event_date").isin(event_dates))
+        else:
+            silver = spark.createDataFrame([], warehouse.silver.schema)
+        if corrections is None:
+            corrections = read_corrections(spark, warehouse)
+        if corrections is not None:
+            silver = apply_corrections(silver, corrections_on(corrections, event_dates), contract, applied_at=ingested_at)
+        result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
+        if journal is not None:
+            journal.done("silver")
     _maybe_stop(stop_after, "silver")
     refresh_gold(spark, warehouse, event_dates, contract, run_id, result)
     _maybe_stop(stop_after, "gold")
@@ -190,18 +196,28 @@ def _maybe_stop(stop_after: str | None, stage: str) -> None:
         raise LoadInterrupted(f"load stopped after {stage}")
 
 
+def _load_name(batch: FeedBatch) -> str:
+    """Tells a load from one of other deliveries or settings."""
+    ids = batch.landed_deliveries.agg(F.count(F.lit(1)), F.sum(F.xxhash64("delivery_id").cast("decimal(38,0)"))).first()
+    return sha256(repr((batch.run_dates, batch.exclude, tuple(ids), batch.contract)).encode()).hexdigest()
+
+
 def land_bronze(
-    spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult
+    spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult,
+    journal: Journal | None = None,
 ) -> FeedBatch:
     """Land the batch's run dates in bronze, in one pass over the landing area.
 
     Returns the batch over the landed lines, which later steps read by run date.
     """
-    bronze = batch.landed_lines.select(
-        "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
-        "_source_file", batch.ingested_at_column().alias("_ingested_at"), "_run_date",
-    )
-    result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, batch.run_dates)
+    if journal is None or journal.needs("bronze"):
+        bronze = batch.landed_lines.select(
+            "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
+            "_source_file", batch.ingested_at_column().alias("_ingested_at"), "_run_date",
+        )
+        result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, batch.run_dates)
+        if journal is not None:
+            journal.done("bronze")
     landed = read_layer(spark, warehouse.bronze).where(F.col("_run_date").isin(batch.run_dates))
     return batch.over(landed.drop(*LINEAGE, "_ingested_at"), read_rejudged(spark, warehouse))
 
@@ -226,15 +242,18 @@ def record_event_dates(spark: SparkSession, batch: FeedBatch, warehouse: Warehou
 
 def check_deliveries(
     spark: SparkSession, batch: FeedBatch, warehouse: Warehouse, run_id: str, result: LoadResult,
-    stop_after: str | None = None, write_events=None, include_misnamed: bool = False,
+    stop_after: str | None = None, write_events=None, include_misnamed: bool = False, journal: Journal | None = None,
 ) -> None:
     """Write the quarantine of the batch's run dates, append its events, note failures."""
-    # The profile has counted the rejected rows already.
-    dates = F.date_format("run_date", batch.contract.run_date_format)
-    rejected = {row[0]: row[1] for row in batch.row_summary.groupBy(dates).agg(F.sum("rejected_rows")).collect()}
-    result.row_counts["quarantine"] = replace_partitions(
-        batch.quarantine, warehouse.quarantine, batch.run_dates, rejected
-    )
+    if journal is None or journal.needs("quarantine"):
+        # The profile has counted the rejected rows already.
+        dates = F.date_format("run_date", batch.contract.run_date_format)
+        rejected = {row[0]: row[1] for row in batch.row_summary.groupBy(dates).agg(F.sum("rejected_rows")).collect()}
+        result.row_counts["quarantine"] = replace_partitions(
+            batch.quarantine, warehouse.quarantine, batch.run_dates, rejected
+        )
+        if journal is not None:
+            journal.done("quarantine")
     _maybe_stop(stop_after, "quarantine")
     if write_events is None:
         append_events(validation_events(batch, run_id, batch.ingested_at, include_misnamed), warehouse)
@@ -255,6 +274,7 @@ def load_run_dates(
     run_id: str | None = None,
     exclude: list[int] | None = None,
     write_events=None,
+    resume: bool = False,
 ) -> LoadResult:
     """Take run dates (``yyyyMMdd``) from landing to gold in one job.
 
@@ -263,6 +283,9 @@ def load_run_dates(
 
     Deliveries failing a file, header or gate check are reported in the
     result (or raised as ``DeliveriesFailed``) after the others are published.
+
+    With ``resume``, a load of the same deliveries that stopped midway goes on at its first
+    unfinished layer. Events are logged again, under the new run id.
     """
     contract = contract or landing.contract
     run_id = run_id or uuid.uuid4().hex
@@ -271,21 +294,23 @@ def load_run_dates(
     result = LoadResult(run_id, dates, [])
     excluded = sorted(set(read_withdrawn(spark, warehouse)) | set(exclude or []))
     batch = FeedBatch(landing, contract, run_dates=dates, ingested_at=ingested_at, exclude=excluded)
-    batch = land_bronze(spark, batch, warehouse, run_id, result)
+    journal = Journal(spark, warehouse.applied("load_stages"), _load_name(batch), run_id, resume)
+    batch = land_bronze(spark, batch, warehouse, run_id, result, journal)
     try:
         _maybe_stop(stop_after, "bronze")
         result.event_dates, pairs = record_event_dates(spark, batch, warehouse)
         check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events,
-                         include_misnamed=run_dates is None)
+                         include_misnamed=run_dates is None, journal=journal)
     except LoadInterrupted:
         flush_row_counts(spark, warehouse, result)
         raise
     try:
         rebuild_silver_and_gold(
             spark, landing, warehouse, result.event_dates, contract, run_id, ingested_at, result,
-            exclude=excluded, stop_after=stop_after, loaded=batch,
+            exclude=excluded, stop_after=stop_after, loaded=batch, journal=journal,
         )
         replace_partitions(pairs, warehouse.pairs, dates)
+        journal.done(COMPLETE)
     finally:
         flush_row_counts(spark, warehouse, result)
     if result.failed:

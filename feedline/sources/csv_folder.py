@@ -6,6 +6,8 @@ split plus the lines of the splits before it, so no task holds a whole file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_uri``, ``file_path`` below ``folder``, ``size_bytes`` and ``modified_at`` of every file, without reading any.
+    """``file_uri``, ``path``, ``file_path`` below ``folder``, ``size_bytes`` and ``modified_at`` of every file, without reading any.
 
     Names that start with a dot or an underscore are temporary files and left out.
     """
@@ -53,37 +55,56 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     bare = lambda path: F.regexp_replace(path, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     root = bare(F.lit(folder.rstrip("/")))
     return files.union(empties.withColumn("modified_at", F.timestamp_millis("modified_at"))).select(
-        "file_uri", bare(F.col("path")).substr(F.char_length(root) + 2, F.char_length("path")).alias("file_path"),
+        "file_uri", "path", bare(F.col("path")).substr(F.char_length(root) + 2, F.char_length("path")).alias("file_path"),
         "size_bytes", "modified_at",
     )
 
 
+def name_files(files: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Add each file's ``delivery_id``.
+
+    ``ids`` names the ``delivery_id`` of each ``file_path``, one row per path; files that it lacks, or all
+    without it, get an id made of their path, size and time, which stays the same when
+    the folder is read again.
+    """
+    made_id = F.xxhash64("file_path", "size_bytes", "modified_at").bitwiseAND(F.lit((1 << 63) - 1))
+    if ids is None:
+        return files.withColumn("delivery_id", made_id)
+    return files.join(ids.select("file_path", "delivery_id"), "file_path", "left").withColumn(
+        "delivery_id", F.coalesce("delivery_id", made_id)
+    )
+
+
 def read_csv_folder(
     spark: SparkSession, folder: str, ids: DataFrame | None = None, columns: tuple[str, ...] = READING_COLUMNS
 ) -> Landing:
-    """The manifest and the data lines of all files below ``folder``.
+    """The manifest and the data lines of all files below ``folder``; ``ids`` as in ``name_files``."""
+    return read_csv_files(spark, name_files(list_files(spark, folder), ids), columns)
 
-    ``ids`` names the ``delivery_id`` of each ``file_path``, one row per path; files that it lacks, or all
-    without it, get an id made of their path, size and time, which stays the same when
-    the folder is read again. Lines end with LF, CR LF or CR. The first line that is not
+
+def _literal(path: str) -> str:
+    """A path for Spark's readers, which would take some characters for patterns."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def read_csv_files(spark: SparkSession, files: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> Landing:
+    """The manifest and the data lines of ``files``, rows of ``name_files``; no other file is read.
+
+    Lines end with LF, CR LF or CR. The first line that is not
     blank is the header; blank lines are counted but give no row. Columns that a header
     lacks are null, those not in ``columns`` are left out, and of a name that a header
     repeats the first counts. An empty file has a manifest row with a null header.
     """
-    files = list_files(spark, folder)
-    made_id = F.xxhash64("file_path", "size_bytes", "modified_at").bitwiseAND(F.lit((1 << 63) - 1))
-    if ids is None:
-        files = files.withColumn("delivery_id", made_id)
-    else:
-        files = files.join(ids.select("file_path", "delivery_id"), "file_path", "left").withColumn(
-            "delivery_id", F.coalesce("delivery_id", made_id)
-        )
+    files, _ = materialize(files, "listed-files")
+    paths = [_literal(row.path) for row in files.where("size_bytes > 0").select("path").toLocalIterator()]
+    text = spark.read.text(paths) if paths else spark.createDataFrame([], "value string")
+    origin = ("_metadata.file_path", "_metadata.file_block_start") if paths else ("value", "1")
 
     # Written once: how files are split may change between scans, as executors come and go.
     lines, _ = materialize(
-        spark.read.option("recursiveFileLookup", True).text(folder).select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("split"),
+        text.select(
+            F.expr(origin[0]).alias("file_uri"),
+            F.expr(origin[1]).cast("long").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         ),
@@ -132,19 +153,25 @@ def land_csv_folder(
 ) -> tuple[DataFrame, DataFrame]:
     """Add the files below ``folder`` to the ``deliveries`` and ``readings`` tables in ``target``; return both.
 
-    Files that are landed already are left out, also after a landing that stopped
-    between the two tables. Only one landing may write to ``target`` at a time.
+    Files that are landed already are listed but not read, also after a landing that stopped
+    between the two tables; a file uploaded again under its path is a new one. Only one landing may write to ``target`` at a time.
     """
-    landing = read_csv_folder(spark, folder, ids)
-    new = landing.deliveries
-    paths = [f"{target.rstrip('/')}/{name}.parquet" for name in ("readings", "deliveries")]
-    if path_exists(spark, paths[1]):
-        new = new.join(spark.read.parquet(paths[1]).select("delivery_id"), "delivery_id", "left_anti")
-    new, _ = materialize(new.select(*MANIFEST_COLUMNS), "new-deliveries")
-    missing = new.select("delivery_id")
-    if path_exists(spark, paths[0]):
-        landed = spark.read.parquet(paths[0]).select("delivery_id").join(missing, "delivery_id", "left_semi").distinct()
-        missing = missing.join(materialize(landed, "landed")[0], "delivery_id", "left_anti")
-    landing.readings.join(missing, "delivery_id", "left_semi").write.mode("append").parquet(paths[0])
-    new.write.mode("append").parquet(paths[1])
-    return spark.read.parquet(paths[1]), spark.read.parquet(paths[0])
+    paths = {name: f"{target.rstrip('/')}/{name}.parquet" for name in ("readings", "deliveries", "started")}
+    new = name_files(list_files(spark, folder), ids)
+    started = None
+    if path_exists(spark, paths["started"]):
+        started = spark.read.parquet(paths["started"])
+    if path_exists(spark, paths["deliveries"]):
+        landed = spark.read.parquet(paths["deliveries"]).select("delivery_id")
+        new = new.join(landed, "delivery_id", "left_anti")
+        started = started.join(landed, "delivery_id", "left_anti") if started is not None else None
+    landing = read_csv_files(spark, new)
+    missing = landing.deliveries.select("delivery_id")
+    if started is not None and path_exists(spark, paths["readings"]) and not started.isEmpty():
+        # An earlier landing stopped between the two tables: what it wrote is not written again.
+        held = spark.read.parquet(paths["readings"]).select("delivery_id").join(started, "delivery_id", "left_semi")
+        missing = missing.join(materialize(held.distinct(), "landed")[0], "delivery_id", "left_anti")
+    missing.write.mode("append").parquet(paths["started"])
+    landing.readings.join(missing, "delivery_id", "left_semi").write.mode("append").parquet(paths["readings"])
+    landing.deliveries.write.mode("append").parquet(paths["deliveries"])
+    return spark.read.parquet(paths["deliveries"]), spark.read.parquet(paths["readings"])

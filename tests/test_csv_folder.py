@@ -1,5 +1,6 @@
 """Folders of delivered CSV files, written here with the faults that deliveries have."""
 
+from feedline.sources import csv_folder
 from feedline.sources.csv_folder import land_csv_folder, read_csv_folder
 
 # Made up for the test: reordered, extra and missing columns, quotes, blank lines and all line ends.
@@ -62,3 +63,17 @@ def test_landing_again_repeats_no_row(spark, tmp_path):
     land_csv_folder(spark, str(files), target)
     deliveries, readings = land_csv_folder(spark, str(files), target)
     assert deliveries.count() == len(FILES) and _rows(deliveries, readings) == EXPECTED
+
+
+def test_landing_again_reads_only_new_files(spark, tmp_path, monkeypatch):
+    files, target, read = tmp_path / "files", str(tmp_path / "tables"), []
+    whole = csv_folder.read_csv_files
+    monkeypatch.setattr(csv_folder, "read_csv_files", lambda spark, new, *more: read.append(sorted(r.file_path for r in new.collect())) or whole(spark, new, *more))
+    _write(files, {"a [1] {x}*.csv": b"tower_id\n1\n"})
+    land_csv_folder(spark, str(files), target)
+    _write(files, {"b.csv": b"tower_id\n2\n", "empty.csv": b""})
+    land_csv_folder(spark, str(files), target)
+    _write(files, {"b.csv": b"tower_id\n3\n4\n"})  # uploaded again
+    deliveries, readings = land_csv_folder(spark, str(files), target)
+    assert read == [["a [1] {x}*.csv"], ["b.csv", "empty.csv"], ["b.csv"]]
+    assert deliveries.count() == 4 and sorted(r.tower_id for r in readings.collect()) == ["1", "2", "3", "4"]

@@ -8,29 +8,10 @@ from pyspark.sql import functions as F
 from feedline.contract import Field, FeedContract, Rule
 from feedline.operators import gold, rows
 from feedline.plans.daily import LoadInterrupted, load_run_dates
-from feedline.plans.repairs import replay_quarantine, withdraw_deliveries
+from feedline.plans.repairs import merge_corrections, replay_quarantine, withdraw_deliveries
 from feedline.plans.reports import read_reports
 from feedline.plans.warehouse import Warehouse, read_events, read_layer
-from feedline.sources.landing import Landing
-
-HEADER = "tower_id,region,timestamp,signal_strength,data_volume_mb"
-NOON_4TH = 1709553600  # 2024-03-04T12:00:00Z
-DAY = 86_400
-
-
-def landing(spark, files, lines):
-    """``files``: id, name, hour landed; ``lines``: delivery, tower, region, timestamp, signal, volume."""
-    manifest = [(i, f"inbound/gw0001/{name}", 100, datetime(2024, 3, 6, hour), HEADER) for i, name, hour in files]
-    numbered = [(line[0], n, *map(str, line[1:])) for n, line in enumerate(lines, 2)]
-    return Landing(
-        spark.createDataFrame(manifest, "delivery_id long, file_path string, size_bytes long, modified_at timestamp, header_line string"),
-        spark.createDataFrame(numbered, "delivery_id long, line_no int, tower_id string, region string, timestamp string, signal_strength string, data_volume_mb string"),
-    )
-
-
-def good(delivery, day=0, towers=range(100, 112), region="North"):
-    return [(delivery, tower, region, NOON_4TH + day * DAY, -80, 10) for tower in towers]
-
+from landings import DAY, FIFTH, FOURTH, NOON_4TH, good, landing
 
 @pytest.fixture
 def warehouse(tmp_path):
@@ -42,9 +23,6 @@ def silver(spark, warehouse):
     return sorted(map(tuple, rows.collect()))
 
 
-FOURTH, FIFTH = "network_metrics_20240304.csv", "network_metrics_20240305.csv"
-
-
 def test_replayed_rows_stay_published(spark, warehouse):
     weak = (1, 999, "North", NOON_4TH, -130, 5)
     source = landing(spark, [(1, FOURTH, 1), (2, FIFTH, 2)], [*good(1), weak, *good(2, 1)])
@@ -118,3 +96,66 @@ def test_another_feed_runs_through_the_same_rules(spark):
     )
     lines = spark.createDataFrame([("a", "1.5"), (" ", "x"), ("b", "21"), ("c", "NaN"), (None, "20")], "gauge string, level string")
     assert [r.reason for r in rows.annotate(lines, tides).collect()] == ["", "no_gauge,no_level", "odd_level", "odd_level", "no_gauge"]
+
+
+CORRECTIONS = """correction_id long, issued_at timestamp, tower_id int, region string, unix_timestamp long,
+                 action string, signal_strength double, data_volume_mb double, note string"""
+
+
+def correction(number, day, tower, signal, region="North"):
+    return (number, datetime(2024, 3, day), tower, region, NOON_4TH, "upsert", signal, 10.0, None)
+
+
+def test_corrections_do_not_depend_on_when_they_are_merged(spark, warehouse):
+    source = landing(spark, [(1, FOURTH, 1)], good(1))
+    load_run_dates(spark, source, warehouse)
+    # Made up for the test: a valid correction, then a later one out of range, and one without a tower.
+    first = spark.createDataFrame([correction(1, 7, 100, -60.0), correction(2, 7, 101, -61.0)], CORRECTIONS)
+    then = spark.createDataFrame([correction(3, 8, 100, -500.0), correction(4, 8, None, -60.0)], CORRECTIONS)
+    merge_corrections(spark, source, warehouse, first)
+    assert dict((t, s) for t, _, _, s in silver(spark, warehouse))[100] == -60.0
+    merge_corrections(spark, source, warehouse, then)
+    merged = silver(spark, warehouse)
+    assert len(merged) == 12 and {t: s for t, _, _, s in merged}[100] == -80.0 and {t: s for t, _, _, s in merged}[101] == -61.0
+    assert merge_corrections(spark, source, warehouse, first.union(then)).event_dates == []
+    load_run_dates(spark, source, warehouse)
+    assert silver(spark, warehouse) == merged
+
+
+def test_rows_that_still_fail_keep_their_new_reason(spark, warehouse):
+    faulty = [(1, 998, "North", NOON_4TH, -130, -5)]
+    source = landing(spark, [(1, FOURTH, 1)], [*good(1), *faulty])
+    reasons = lambda: [r._dq_reason for r in read_layer(spark, warehouse.quarantine).collect()]
+    load_run_dates(spark, source, warehouse)
+    assert reasons() == ["signal_strength_out_of_range,data_volume_negative"]
+    assert replay_quarantine(spark, source, warehouse, -140, -30).count() == 0
+    assert reasons() == ["data_volume_negative"]
+    load_run_dates(spark, source, warehouse)
+    assert reasons() == ["data_volume_negative"]
+
+
+def test_a_stopped_load_goes_on_where_it_was(spark, warehouse):
+    source = landing(spark, [(1, FOURTH, 1)], good(1))
+    with pytest.raises(LoadInterrupted):
+        load_run_dates(spark, source, warehouse, stop_after="quarantine")
+    written = set(read_layer(spark, warehouse.bronze).inputFiles())
+    result = load_run_dates(spark, source, warehouse, resume=True)
+    assert set(read_layer(spark, warehouse.bronze).inputFiles()) == written and "bronze" not in result.row_counts
+    assert len(silver(spark, warehouse)) == 12
+    # A finished load is never taken for a stopped one, nor one of other deliveries.
+    load_run_dates(spark, source, warehouse, resume=True)
+    assert not written & set(read_layer(spark, warehouse.bronze).inputFiles())
+
+
+def test_a_withdrawal_touches_the_dates_of_replaced_uploads_too(spark, warehouse):
+    files = [(1, FOURTH, 1), (2, FOURTH, 2), (3, FIFTH, 3)]
+    source = landing(spark, files, [*good(1, 1), *good(2), *good(3, 1)])
+    load_run_dates(spark, source, warehouse)
+    assert [d.day for d in withdraw_deliveries(spark, source, warehouse, [1]).event_dates] == [5]
+    assert len(silver(spark, warehouse)) == 24
+
+
+def test_regions_with_vast_volumes_are_ranked(spark):
+    rows = [("2024-03-30", "A", 1e40), ("2024-03-31", "A", 2.0), ("2024-03-24", "B", 3.25), ("2024-03-23", "B", 9.0)]
+    daily = spark.createDataFrame(rows, "day string, region string, total_data_volume_mb double").selectExpr("*", "date(day) event_date")
+    assert [tuple(r) for r in gold.busiest_regions(daily).collect()] == [("A", 1e40), ("B", 3.25)]
