@@ -25,7 +25,7 @@ from feedline.contract import TOWER_FEED, FeedContract
 from feedline.operators import checks as chk
 from feedline.operators import deliveries as dlv
 from feedline.operators import refine, rows
-from feedline.plans.sizing import materialize, sized_broadcast
+from feedline.plans.sizing import materialize, one_task_per_core, sized_broadcast
 from feedline.sources.landing import Landing
 
 RAW_FIELDS = ("tower_id", "region", "timestamp", "signal_strength", "data_volume_mb")
@@ -61,20 +61,15 @@ class FeedBatch:
         self.materialize = materialize
         self.each_current = each_current
         self.rejudged = rejudged
-        self.parse_once = False
 
     def over(self, lines: DataFrame, rejudged: DataFrame | None = None) -> FeedBatch:
-        """The same batch with its lines read from elsewhere; the manifest's verdicts are reused.
-
-        The checked lines are written once, for all the steps of a load that read them.
-        """
+        """The same batch with its lines read from elsewhere; the manifest's verdicts are reused."""
         landing = Landing(self.landing.deliveries, lines, self.landing.contract)
         other = FeedBatch(
             landing, self.contract, self.run_dates, self.exclude, self.ingested_at, self.materialize,
             self.each_current, rejudged,
         )
         other.__dict__["_checks_table"] = self._checks_table
-        other.parse_once = True
         return other
 
     @property
@@ -138,7 +133,7 @@ class FeedBatch:
         if self.materialize:
             side, small = sized_broadcast(side, "deliveries-in-scope")
             side = F.broadcast(side) if small else side
-        readings = self.landing.readings.select("delivery_id", "line_no", *RAW_FIELDS)
+        readings = one_task_per_core(self.landing.readings.select("delivery_id", "line_no", *RAW_FIELDS))
         return readings.join(side, "delivery_id", "inner")
 
     @cached_property
@@ -157,13 +152,22 @@ class FeedBatch:
                 .withColumns({"is_valid": reason == "", "reason": reason})
                 .drop("replayed_reason")
             )
-        if not self.parse_once:
-            return lines
-        return materialize(lines, "checked-lines")[0]
+        return lines
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The annotated lines, parsed once and written for all the steps that read them.
+
+        Valid lines keep only what those steps need: their typed values and the region's text.
+        """
+        if not self.materialize:
+            return self.annotated
+        text = {c: F.when(~F.col("is_valid"), F.col(c)) for c in RAW_FIELDS if c != "region"}
+        return materialize(self.annotated.withColumns(text), "checked-lines")[0]
 
     @cached_property
     def _profile_table(self) -> tuple[DataFrame, bool]:
-        profile = chk.delivery_region_profile(self.annotated)
+        profile = chk.delivery_region_profile(self.checked)
         if not self.materialize:
             return profile, False
         return sized_broadcast(profile, "profile")
@@ -189,7 +193,8 @@ class FeedBatch:
     @cached_property
     def rejected(self) -> DataFrame:
         """Rejected lines (gate failures included), typed helpers dropped."""
-        return self.annotated.where(~F.col("is_valid"))
+        lines = self.checked if "checked" in vars(self) else self.annotated
+        return lines.where(~F.col("is_valid"))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -212,7 +217,7 @@ class FeedBatch:
     @cached_property
     def flagged(self) -> DataFrame:
         """Valid rows of accepted deliveries with ``z`` and ``is_volume_anomaly``."""
-        valid = self.annotated.where("is_valid").select(
+        valid = self.checked.where("is_valid").select(
             *rows.valid_projection(), "_source_file"
         )
         return chk.flag_volume_anomalies(valid, self.stats, self.contract)

@@ -98,6 +98,12 @@ def sized_broadcast(
     return table, small
 
 
+def one_task_per_core(scan: DataFrame) -> DataFrame:
+    """Spread a plain scan that has fewer splits than the cluster has cores, and so is small enough to move."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for a job's own tables."""
     root = checkpoint_root(spark).rstrip("/")
