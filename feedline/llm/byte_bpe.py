@@ -15,7 +15,6 @@ import base64
 import codecs
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.llm.text import Remembered, WordResults, read_documents, small_batches, tokenizer_file
+from feedline.llm.text import Remembered, WordResults, kept_for_a_stage, read_documents, small_batches, tokenizer_file
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary splits a text before merging; published with the vocabulary.
@@ -176,12 +175,12 @@ class StreamingDecoder:
         return self.characters.decode(b"".join(map(self.tokens.__getitem__, ids)), last)
 
 
-@lru_cache(maxsize=2)
+@kept_for_a_stage
 def _encoder(file: bytes) -> Encoder:
     return Encoder(parse_ranks(file))
 
 
-@lru_cache(maxsize=2)
+@kept_for_a_stage
 def _tokens(file: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(file).items()}
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +37,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+_KEPT: dict[tuple, Any] = {}
+_KEPT_FOR: list[int | None] = [None]
+
+
+def _forget_other_stages() -> None:
+    stage = context.stageId() if (context := TaskContext.get()) else None
+    if [stage] != _KEPT_FOR:
+        _KEPT_FOR[0] = stage
+        if _KEPT:
+            _KEPT.clear()
+            gc.collect()
+
+
+def kept_for_a_stage(make: Callable) -> Callable:
+    """Share what ``make`` returns among a Python worker's tasks, until it works on another Spark stage.
+
+    Workers live on between stages; what one stage has remembered would take memory from the next.
+    """
+
+    @wraps(make)
+    def kept(*arguments: Any) -> Any:
+        _forget_other_stages()
+        if (key := (make.__qualname__, make.__module__, arguments)) not in _KEPT:
+            _KEPT[key] = make(*arguments)
+        return _KEPT[key]
+
+    return kept
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in batches short enough for a task's working copies of long texts."""
+    _forget_other_stages()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

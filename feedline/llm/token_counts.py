@@ -9,7 +9,6 @@ word is then one walk over its bytes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedline.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, parse_ranks
-from feedline.llm.text import WordResults, read_documents, small_batches, tokenizer_file
+from feedline.llm.text import WordResults, kept_for_a_stage, read_documents, small_batches, tokenizer_file
 
 
 class PieceCounter:
@@ -66,7 +65,7 @@ class PieceCounter:
         return count
 
 
-@lru_cache(maxsize=2)
+@kept_for_a_stage
 def _counter(ranks_file: bytes) -> WordResults:
     counter, words = PieceCounter(parse_ranks(ranks_file)), regex.compile(SPLIT_PATTERN)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from feedline.llm.text import WordResults, read_documents, small_batches, tokenizer_file
+from feedline.llm.text import WordResults, kept_for_a_stage, read_documents, small_batches, tokenizer_file
 from feedline.plans.sizing import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -78,7 +77,7 @@ def unpack(blocks: bytes, starts: list[int], n_ids: int, first: int = 0) -> np.n
     return ids
 
 
-@lru_cache(maxsize=2)
+@kept_for_a_stage
 def _encoder(vocabulary: bytes) -> WordResults:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text

@@ -1,10 +1,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from feedline.llm import byte_bpe, token_counts, token_files
+from feedline.llm import byte_bpe, text, token_counts, token_files
 from feedline.llm.text import tokenizer_file
 
 
@@ -84,3 +85,15 @@ def test_long_words_are_not_remembered():
     for start in range(40):
         encoder.packed("".join(chr(0x4E00 + (start * 97 + i * 31) % 5_000) for i in range(3_000)))
     assert max(map(len, [*encoder.words.first, *encoder.words.later, *encoder.matches, "x"])) <= 64
+
+
+def test_workers_forget_what_another_stage_remembered(spark):
+    """Made-up keepers: each stage finds only its own results."""
+    def count(batches):
+        for batch in batches:
+            text.kept_for_a_stage(dict)(())
+            yield pa.RecordBatch.from_pydict({"kept": [len(text._KEPT)]})
+
+    for _ in range(3):
+        rows = spark.range(8).repartition(4).mapInArrow(count, "kept long").collect()
+        assert {row.kept for row in rows} == {1}
