@@ -227,6 +227,22 @@ def tower_outages(
     return monitoring.tower_outages(batch(spark, folder).silver, minutes, as_of)
 
 
+def outage_causes(
+    spark: SparkSession, folder: str, minutes: float = 60, as_of: str = "2024-04-01T00:00:00Z",
+    first: str = DEFAULT_FIRST_RUN_DATE, last: str = DEFAULT_LAST_RUN_DATE,
+) -> DataFrame:
+    """For each tower outage, whether the feed lost the readings or the tower itself fell silent."""
+    from feedline.plans.sizing import materialize
+
+    b = batch(spark, folder)
+    outages, _ = materialize(monitoring.tower_outages(b.silver, minutes, as_of), "outages")
+    current = b.checks.where("is_current").select("delivery_id", "folder")
+    lines = rows.typed_readings(b.landing.readings).join(current, "delivery_id", "left_semi")
+    sources = b.valid.select("tower_id", "delivery_id").distinct().join(current, "delivery_id")
+    status = dlv.delivery_status(b.checks, b.landing.readings, first, last, TOWER_FEED)
+    return monitoring.outage_causes(outages, lines, sources.select("tower_id", "folder").distinct(), status, as_of)
+
+
 # ---- warehouse jobs -----------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession):
@@ -344,6 +360,23 @@ def backfill_run_dates(
     return backfill(spark, read_landing_tables(spark, folder), _fresh_warehouse(spark), first, last)
 
 
+def catch_up_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what the logged daily runs have loaded, then the run dates of the deliveries they missed.
+
+    Returns the missed deliveries.
+    """
+    from feedline.plans.backfill import catch_up, find_unloaded
+    from feedline.plans.daily import load_run_dates
+    from feedline.sources.landing import Landing
+
+    landing, task_runs = read_landing_tables(spark, folder), read_table(spark, folder, "task_runs")
+    missed = find_unloaded(spark, landing, task_runs)
+    warehouse = _fresh_warehouse(spark)
+    known = landing.deliveries.join(missed, "delivery_id", "left_anti")
+    load_run_dates(spark, Landing(known, landing.readings), warehouse)
+    return catch_up(spark, landing, warehouse, task_runs)
+
+
 def restart_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a full load after silver, rerun it, and count every table."""
     from feedline.plans.backfill import restart_drill

@@ -112,3 +112,48 @@ def tower_outages(silver: DataFrame, minutes: float = 60, as_of: str = "2024-04-
     until = F.coalesce("next_seen", F.lit(as_of).cast("timestamp"))
     silent = (F.unix_micros(until) - F.unix_micros("last_seen")) / 60e6
     return gaps.withColumn("silent_minutes", silent).where(F.col("silent_minutes") > minutes)
+
+
+def outage_causes(
+    outages: DataFrame, lines: DataFrame, tower_folders: DataFrame, status: DataFrame, as_of: str = "2024-04-01T00:00:00Z"
+) -> DataFrame:
+    """Whether the feed lost a tower's readings (``stopped``, ``no file``) or the ``tower`` fell silent.
+
+    ``lines`` are the typed lines of all current files, ``tower_folders`` the folders that each
+    tower's valid rows come from, and ``status`` tells which folders' files are missing or empty.
+    Lines meet outages by tower and day, so neither a busy tower nor a long outage multiplies them.
+    """
+    day = lambda seconds: F.floor(seconds / 86400)
+    date_of = lambda seconds: F.date_from_unix_date(day(seconds).cast("int"))
+    until = F.coalesce("next_seen", F.lit(as_of).cast("timestamp"))
+    spans = outages.select(
+        "tower_id", "last_seen", "next_seen", F.unix_seconds("last_seen").alias("after"), F.unix_seconds(until).alias("until")
+    )
+    by_day = spans.withColumn("day", F.explode(F.sequence(day(F.col("after")), day(F.col("until")))))
+    times = lines.select(F.col("tower_id_t").alias("tower_id"), F.col("timestamp_t").alias("second"))
+    second = F.col("second")
+    before_end = (second < F.col("until")) | (F.col("next_seen").isNull() & (second == F.col("until")))
+    stopped = (
+        times.groupBy("tower_id", "second").agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("day", day(second))
+        .join(by_day, ["tower_id", "day"])
+        .where((second > F.col("after")) & before_end)
+        .groupBy("tower_id", "last_seen").agg(F.sum("lines").alias("stopped_lines"))
+    )
+    # A folder has at most one absent file for each day of the calendar.
+    absent = status.where(F.col("status").isin("missing", "empty")).groupBy("folder").agg(
+        F.collect_list("run_date").alias("absent")
+    )
+    within = lambda run_date: run_date.between(date_of(F.col("after")), date_of(F.col("until")))
+    missing = (
+        spans.join(tower_folders.join(absent, "folder"), "tower_id")
+        .groupBy("tower_id", "last_seen").agg(F.sum(F.size(F.filter("absent", within))).alias("files_missing"))
+    )
+    found = outages.select("tower_id", "last_seen", "next_seen")
+    for counts in (stopped, missing):
+        found = found.join(counts, ["tower_id", "last_seen"], "left")
+    return found.fillna(0, ["stopped_lines", "files_missing"]).select(
+        "tower_id", "last_seen", "next_seen", "stopped_lines", "files_missing",
+        F.when(F.col("stopped_lines") > 0, "stopped").when(F.col("files_missing") > 0, "no file")
+        .otherwise("tower").alias("cause"),
+    )

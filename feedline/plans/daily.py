@@ -7,10 +7,11 @@ date those deliveries touch now or touched before, and gold and the CSV
 reports for the same dates. Loading one date or a whole range is the same
 plan; reruns and any order of loading give the same tables.
 
-Silver is rebuilt per event date from every bronze run-date partition that
-contributes to it (recorded in the ``pairs`` state table), so rows that
-cross midnight or arrive days late land in the right partition and are never
-lost when a neighbouring day is reloaded.
+A load judges its own deliveries only and keeps their valid readings, outliers marked, in
+the ``judged`` state table. Silver is rebuilt per event date from the kept readings of every
+run date that contributes to it (recorded in ``pairs``), so rows that cross midnight or arrive
+days late land in the right partition and are never lost when a neighbouring day is reloaded,
+and no delivery's lines are parsed or its volume statistics computed a second time.
 """
 
 from __future__ import annotations
@@ -102,6 +103,38 @@ def _collect_dates(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
+def _settings(contract: FeedContract) -> str:
+    """Tells readings judged under one contract from those judged under another."""
+    return sha256(repr(contract).encode()).hexdigest()
+
+
+def judged_readings(
+    spark: SparkSession, landing: Landing, warehouse: Warehouse, event_dates: list, contract: FeedContract,
+    exclude: list[int] | None = None,
+) -> DataFrame:
+    """Every copy of the valid readings on ``event_dates``, less those of the deliveries in ``exclude``.
+
+    They were kept when their run dates were loaded. Only run dates loaded under other
+    settings than ``contract`` are judged again from bronze.
+    """
+    pairs = read_layer(spark, warehouse.pairs).where(F.col("event_date").isin(event_dates))
+    same = F.coalesce(F.col("settings") == _settings(contract), F.lit(False))
+    found = pairs.groupBy("_run_date").agg(F.min(same).alias("current")).collect()
+    current, other = ([r[0] for r in found if r.current == kept] for kept in (True, False))
+    columns = [f.name for f in warehouse.judged.schema.fields if f.name != "_run_date"]
+    readings = read_layer(spark, warehouse.judged).where(F.col("_run_date").isin(current)).select(columns)
+    if exclude:
+        readings = readings.where(~F.col("delivery_id").isin(exclude))
+    if other:
+        source = FeedBatch(
+            bronze_landing(spark, landing, warehouse, other), contract, run_dates=other,
+            exclude=exclude, rejudged=read_rejudged(spark, warehouse),
+        )
+        again = source.flagged.withColumn("event_date", refine.event_time_columns()[1])
+        readings = readings.unionByName(again.select(columns))
+    return readings.where(F.col("event_date").isin(event_dates))
+
+
 def rebuild_silver_and_gold(
     spark: SparkSession,
     landing: Landing,
@@ -113,33 +146,18 @@ def rebuild_silver_and_gold(
     result: LoadResult,
     exclude: list[int] | None = None,
     stop_after: str | None = None,
-    loaded: FeedBatch | None = None,
     corrections: DataFrame | None = None,
     journal: Journal | None = None,
 ) -> None:
-    """Rebuild silver, gold and reports for ``event_dates`` from bronze.
+    """Rebuild silver, gold and reports for ``event_dates`` from the readings kept by loads.
 
     ``corrections`` are those to apply; without them, all that were merged before.
-
-    When every contributing run date was just loaded by ``loaded``, its plan
-    (whose profile is already materialised) is reused instead of rereading
-    the same rows from bronze.
     """
     if not event_dates:
         return
     if journal is None or journal.needs("silver"):
-        pairs = read_layer(spark, warehouse.pairs)
-        contributing = _collect_dates(pairs.where(F.col("event_date").isin(event_dates)), "_run_date")
-        if contributing and loaded is not None and set(contributing) <= set(loaded.run_dates or []):
-            silver = loaded.silver.where(F.col("event_date").isin(event_dates))
-        elif contributing:
-            source = FeedBatch(
-                bronze_landing(spark, landing, warehouse, contributing), contract, run_dates=contributing,
-                exclude=exclude, ingested_at=ingested_at, rejudged=read_rejudged(spark, warehouse),
-            )
-            silver = source.silver.where(F.col("event_date").isin(event_dates))
-        else:
-            silver = spark.createDataFrame([], warehouse.silver.schema)
+        readings = judged_readings(spark, landing, warehouse, event_dates, contract, exclude)
+        silver = refine.silver_rows(readings, F.lit(ingested_at).cast("timestamp"), contract)
         if corrections is None:
             corrections = read_corrections(spark, warehouse)
         if corrections is not None:
@@ -222,21 +240,25 @@ def land_bronze(
     return batch.over(landed.drop(*LINEAGE, "_ingested_at"), read_rejudged(spark, warehouse))
 
 
-def record_event_dates(spark: SparkSession, batch: FeedBatch, warehouse: Warehouse) -> tuple[list, DataFrame]:
-    """Note which event dates the batch's accepted rows fall on, beside those of its earlier load.
+def keep_judged_readings(spark: SparkSession, batch: FeedBatch, warehouse: Warehouse) -> tuple[list, DataFrame]:
+    """Keep the batch's valid readings, and note which event dates they fall on, beside those of its earlier load.
 
-    Returns all of them, the silver and gold partitions to rebuild, and the new pairs
+    Returns all of these dates, the silver and gold partitions to rebuild, and the new pairs
     alone. The earlier dates stay recorded until the rebuild is done, so a load that stops
-    midway still knows them when it is run again.
+    midway still knows them when it is run again. The batch goes on with the kept readings.
     """
-    dates = F.date_format("run_date", batch.contract.run_date_format).alias("_run_date")
-    pairs = batch.valid.select(refine.event_time_columns()[1].alias("event_date"), dates).distinct()
-    pairs, _ = materialize(pairs, "run-event-dates")
+    run_date = F.date_format("run_date", batch.contract.run_date_format)
+    readings = batch.flagged.withColumns({"event_date": refine.event_time_columns()[1], "_run_date": run_date})
+    replace_partitions(readings, warehouse.judged, batch.run_dates, counts={}, order="event_date")
+    batch.flagged = read_layer(spark, warehouse.judged).where(F.col("_run_date").isin(batch.run_dates))
+    settings = F.lit(_settings(batch.contract)).alias("settings")
+    pairs, _ = materialize(batch.flagged.select("event_date", settings, "_run_date").distinct(), "run-event-dates")
     earlier, _ = materialize(
         read_layer(spark, warehouse.pairs).where(F.col("_run_date").isin(batch.run_dates)), "run-event-dates"
     )
-    both = pairs.unionByName(earlier).distinct()
-    replace_partitions(both, warehouse.pairs, batch.run_dates)
+    # These run dates have just been judged, so their earlier event dates carry the same settings.
+    both = pairs.unionByName(earlier.withColumn("settings", settings)).distinct()
+    replace_partitions(both, warehouse.pairs, batch.run_dates, counts={})
     return _collect_dates(both, "event_date"), pairs
 
 
@@ -298,7 +320,7 @@ def load_run_dates(
     batch = land_bronze(spark, batch, warehouse, run_id, result, journal)
     try:
         _maybe_stop(stop_after, "bronze")
-        result.event_dates, pairs = record_event_dates(spark, batch, warehouse)
+        result.event_dates, pairs = keep_judged_readings(spark, batch, warehouse)
         check_deliveries(spark, batch, warehouse, run_id, result, stop_after, write_events,
                          include_misnamed=run_dates is None, journal=journal)
     except LoadInterrupted:
@@ -307,9 +329,9 @@ def load_run_dates(
     try:
         rebuild_silver_and_gold(
             spark, landing, warehouse, result.event_dates, contract, run_id, ingested_at, result,
-            exclude=excluded, stop_after=stop_after, loaded=batch, journal=journal,
+            exclude=excluded, stop_after=stop_after, journal=journal,
         )
-        replace_partitions(pairs, warehouse.pairs, dates)
+        replace_partitions(pairs, warehouse.pairs, dates, counts={})
         journal.done(COMPLETE)
     finally:
         flush_row_counts(spark, warehouse, result)

@@ -69,7 +69,18 @@ def _gold_schema(columns) -> T.StructType:
 
 HOURLY_SCHEMA = _gold_schema(HOURLY_COLUMNS)
 DAILY_SCHEMA = _gold_schema(DAILY_COLUMNS)
-PAIRS_SCHEMA = T.StructType([T.StructField("event_date", T.DateType()), T.StructField("_run_date", T.StringType())])
+PAIRS_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()), T.StructField("settings", T.StringType()),
+    T.StructField("_run_date", T.StringType()),
+])
+JUDGED_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("tower_id", T.IntegerType()), T.StructField("region", T.StringType()),
+    T.StructField("unix_timestamp", T.LongType()), T.StructField("signal_strength", T.DoubleType()),
+    T.StructField("data_volume_mb", T.DoubleType()), T.StructField("is_volume_anomaly", T.BooleanType()),
+    T.StructField("run_date", T.DateType()), T.StructField("event_date", T.DateType()),
+    T.StructField("_source_file", T.StringType()), T.StructField("_run_date", T.StringType()),
+])
 ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("layer", T.StringType()),
     T.StructField("partition", T.StringType()), T.StructField("rows", T.LongType()),
@@ -154,6 +165,12 @@ class Warehouse:
         return self._layer("pairs", "state", "run_event_dates", "_run_date", PAIRS_SCHEMA,
                            "Event dates that the accepted rows of each run date fall on")
 
+    @property
+    def judged(self) -> Layer:
+        """Valid readings, outliers marked, from which silver takes its rows (state for rebuilds)."""
+        return self._layer("judged", "state", "valid_readings", "_run_date", JUDGED_SCHEMA,
+                           "Every copy of the valid readings of accepted deliveries")
+
     def reports(self, kind: str) -> str:
         return self._p("reports", kind)
 
@@ -191,9 +208,13 @@ def _writer(df: DataFrame, layer: Layer):
     return w.format(layer.fmt).partitionBy(layer.partition)
 
 
-def replace_partitions(df: DataFrame, layer: Layer, values: list, counts: dict[str, int] | None = None) -> dict[str, int]:
+def replace_partitions(
+    df: DataFrame, layer: Layer, values: list, counts: dict[str, int] | None = None, order: str | None = None
+) -> dict[str, int]:
     """Make each partition in ``values`` hold exactly the rows of ``df`` for it, in few files.
 
+    Files are sorted by the column ``order``, if given, so that readers can skip parts of them.
+
     ``df`` must only hold rows of those partitions. The write observes which of them
     got rows; the others are emptied. Returns the rows per partition: ``counts`` if the caller
     knows them, else those in the footers of the written files.
@@ -207,7 +228,10 @@ def replace_partitions(df: DataFrame, layer: Layer, values: list, counts: dict[s
     rows = df.select(*[f.name for f in layer.schema.fields])
     written = F.collect_set(F.col(layer.partition).cast("string")).alias("written")
     # Without it every task would write a file into every partition.
-    _writer(rows.hint("rebalance", layer.partition).observe(obs, written), layer).save(layer.path)
+    rows = rows.hint("rebalance", layer.partition)
+    if order is not None:
+        rows = rows.sortWithinPartitions(layer.partition, order)
+    _writer(rows.observe(obs, written), layer).save(layer.path)
     filled = set(obs.get["written"])
     clear_partitions(spark, layer.data_schema, layer.fmt, layer.path, layer.partition, set(texts) - filled)
     add_partitions(spark, layer, filled)

@@ -1,13 +1,16 @@
 """What loads, repairs and reports leave behind, on small hand-built deliveries."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.testing import assertDataFrameEqual
 
-from feedline.contract import Field, FeedContract, Rule
+from feedline.contract import TOWER_FEED, Field, FeedContract, Rule
 from feedline.operators import gold, rows
-from feedline.plans.daily import LoadInterrupted, load_run_dates
+from feedline.plans import daily
+from feedline.plans.daily import LoadInterrupted, bronze_landing, load_run_dates
 from feedline.plans.repairs import merge_corrections, replay_quarantine, withdraw_deliveries
 from feedline.plans.reports import read_reports
 from feedline.plans.warehouse import Warehouse, read_events, read_layer
@@ -159,3 +162,36 @@ def test_regions_with_vast_volumes_are_ranked(spark):
     rows = [("2024-03-30", "A", 1e40), ("2024-03-31", "A", 2.0), ("2024-03-24", "B", 3.25), ("2024-03-23", "B", 9.0)]
     daily = spark.createDataFrame(rows, "day string, region string, total_data_volume_mb double").selectExpr("*", "date(day) event_date")
     assert [tuple(r) for r in gold.busiest_regions(daily).collect()] == [("A", 1e40), ("B", 3.25)]
+
+
+def test_late_rows_join_a_date_without_judging_its_other_deliveries_again(spark, warehouse, monkeypatch):
+    vast = [(1, 600, "North", NOON_4TH, -80, 9000)]  # an outlier among the first day's volumes
+    first = [*good(1), *vast, *good(1, 1, towers=[300])]
+    late = [(2, 500, "East", NOON_4TH, -70, 10), (2, 100, "North", NOON_4TH, -99, 10), *good(2, 1)]
+    both = landing(spark, [(1, FOURTH, 1), (2, FIFTH, 2)], [*first, *late])
+    load_run_dates(spark, both, warehouse, ["20240304"])
+    judged = []
+    monkeypatch.setattr(daily, "bronze_landing", lambda *args: judged.append(args[3]) or bronze_landing(*args))
+    load_run_dates(spark, both, warehouse, ["20240305"])
+    assert not judged
+    rows = silver(spark, warehouse)
+    assert {(500, "East", NOON_4TH, -70.0), (100, "North", NOON_4TH, -99.0)} <= set(rows) and len(rows) == 27
+    whole = Warehouse.apart(f"{warehouse.root}-whole")
+    load_run_dates(spark, both, whole)
+    columns = [c for c in read_layer(spark, whole.silver).columns if c != "_ingested_at"]
+    assert_same = lambda a, b: assertDataFrameEqual(read_layer(spark, a).select(columns), read_layer(spark, b).select(columns))
+    assert_same(warehouse.silver, whole.silver)
+    assert [r.tower_id for r in read_layer(spark, warehouse.silver).where("is_volume_anomaly").collect()] == [600]
+    # The first day was judged by another limit, so its readings are judged again.
+    load_run_dates(spark, both, warehouse, ["20240305"], contract=replace(TOWER_FEED, anomaly_zscore=50.0))
+    assert judged == [["20240304"]]
+    assert read_layer(spark, warehouse.silver).where("is_volume_anomaly").count() == 0
+
+
+def test_only_the_rebuilt_dates_of_kept_readings_are_read(spark, warehouse):
+    source = landing(spark, [(1, FOURTH, 1), (2, FIFTH, 2)], [*good(1), *good(2, 1)])
+    load_run_dates(spark, source, warehouse)
+    readings = daily.judged_readings(spark, source, warehouse, [date(2024, 3, 5)], TOWER_FEED)
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_run_date" in plan and "PushedFilters: [IsNotNull(event_date)" in plan, plan
+    assert {r.delivery_id for r in readings.collect()} == {2}
