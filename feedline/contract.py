@@ -81,6 +81,8 @@ class FeedContract:
         "signal_strength",
         "data_volume_mb",
     )
+    # Columns that files may carry besides, kept as text exactly as delivered.
+    optional_columns: tuple[str, ...] = ()
     # Whole-name pattern of a delivered file; group 1 holds the run date.
     file_name_pattern: str = r"\Anetwork_metrics_([0-9]{8})\.csv\z"
     file_name_template: str = "network_metrics_{date}.csv"
@@ -113,6 +115,10 @@ class FeedContract:
     def with_signal_bounds(self, low: float, high: float) -> "FeedContract":
         return self.with_bounds("signal_strength", low, high)
 
+    def with_column(self, name: str) -> "FeedContract":
+        """The same contract with one more optional column."""
+        return replace(self, optional_columns=(*self.optional_columns, name))
+
     def with_threshold(self, max_rejected_fraction: float) -> "FeedContract":
         return replace(self, max_rejected_fraction=float(max_rejected_fraction))
 

@@ -377,6 +377,16 @@ def catch_up_loads(spark: SparkSession, folder: str) -> DataFrame:
     return catch_up(spark, landing, warehouse, task_runs)
 
 
+def adopt_feed_column(spark: SparkSession, folder: str, column: str = "cell_band") -> DataFrame:
+    """Load everything, take ``column`` into bronze and silver, and report traffic by day and its values."""
+    from feedline.plans.adoption import adopt_columns
+    from feedline.plans.warehouse import read_layer
+
+    _, warehouse, _ = _full_load(spark, folder)
+    wider = adopt_columns(spark, read_landing_tables(spark, folder, TOWER_FEED.with_column(column)), warehouse)
+    return gold.traffic_by(read_layer(spark, wider.silver), column)
+
+
 def restart_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a full load after silver, rerun it, and count every table."""
     from feedline.plans.backfill import restart_drill

@@ -72,7 +72,8 @@ def apply_corrections(
         F.coalesce(F.col("event_hour"), times["event_hour"]).alias("event_hour"),
         F.when(upsert, F.lit(CORRECTIONS_SOURCE)).otherwise(F.col("_source_file")).alias("_source_file"),
         F.when(upsert, stamp).otherwise(F.col("_ingested_at")).alias("_ingested_at"),
-    ).select(*SILVER_COLUMNS)
+        *contract.optional_columns,
+    ).select(*SILVER_COLUMNS, *contract.optional_columns)
 
 
 def correction_event_dates(corrections: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def missing_columns(header: Column, contract: FeedContract = TOWER_FEED) -> Colu
 
 
 def extra_columns(header: Column, contract: FeedContract = TOWER_FEED) -> Column:
-    required = F.array(*[F.lit(c) for c in contract.required_columns])
+    known = F.array(*[F.lit(c) for c in contract.required_columns + contract.optional_columns])
     return F.filter(
         header,
-        lambda c: ~F.array_contains(required, c) & ~c.startswith(contract.private_prefix),
+        lambda c: ~F.array_contains(known, c) & ~c.startswith(contract.private_prefix),
     )
 
 

@@ -98,6 +98,15 @@ def hourly_preview(hourly: DataFrame, n: int = 12) -> DataFrame:
     return hourly.orderBy(*HOURLY_GRAIN).limit(n)
 
 
+def traffic_by(silver: DataFrame, column: str) -> DataFrame:
+    """Traffic and signal by day and value of ``column``; NULL is a value of its own."""
+    return silver.groupBy("event_date", column).agg(
+        F.sum("data_volume_mb").alias("total_data_volume_mb"),
+        F.avg("signal_strength").alias("avg_signal_strength"),
+        F.count(F.lit(1)).alias("measurement_count"),
+    )
+
+
 def busiest_regions(daily: DataFrame, as_of: str = "2024-03-31") -> DataFrame:
     """Regions by volume since seven days before ``as_of`` (eight dates, no upper bound)."""
     since, volume = F.date_sub(F.to_date(F.lit(as_of)), 7), "total_data_volume_mb"

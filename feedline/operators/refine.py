@@ -88,7 +88,8 @@ def dedup_measurements(valid: DataFrame, contract: FeedContract = TOWER_FEED) ->
 
 def silver_rows(flagged: DataFrame, ingested_at: Column, contract: FeedContract = TOWER_FEED) -> DataFrame:
     """The silver table from flagged valid rows (with ``_source_file``)."""
-    survivors = choose_survivors(flagged, ["is_volume_anomaly", "_source_file"], contract)
+    payload = ["is_volume_anomaly", "_source_file", *contract.optional_columns]
+    survivors = choose_survivors(flagged, payload, contract)
     return survivors.select(
         "tower_id",
         "region",
@@ -99,4 +100,5 @@ def silver_rows(flagged: DataFrame, ingested_at: Column, contract: FeedContract
         *event_time_columns(),
         "_source_file",
         ingested_at.alias("_ingested_at"),
+        *contract.optional_columns,
     )

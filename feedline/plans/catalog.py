@@ -54,6 +54,9 @@ def open_table(spark: SparkSession, layer) -> str:
     if _OPENED[known] != layer.path:
         raise ValueError(f"{layer.table} lies in {_OPENED[known]}: give the warehouse in {layer.path} another prefix")
     spark.catalog.refreshTable(layer.table)
+    held = spark.table(layer.table).columns
+    if added := [f"`{f.name}` {f.dataType.simpleString()}" for f in layer.schema.fields if f.name not in held]:
+        spark.sql(f"ALTER TABLE {layer.table} ADD COLUMNS ({', '.join(added)})")
     return layer.table
 
 

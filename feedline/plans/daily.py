@@ -93,7 +93,8 @@ def bronze_landing(
     if run_dates is not None:
         lines = lines.where(F.col("_run_date").isin(run_dates))
     lines = lines.select(
-        "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb"
+        "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
+        *warehouse.optional_columns,
     )
     held = landing.deliveries.join(lines.select("delivery_id").distinct(), "delivery_id", "left_semi")
     return Landing(held.select(landing.deliveries.columns), lines, landing.contract)
@@ -135,6 +136,20 @@ def judged_readings(
     return readings.where(F.col("event_date").isin(event_dates))
 
 
+def rebuild_silver(
+    spark: SparkSession, landing: Landing, warehouse: Warehouse, event_dates: list, contract: FeedContract,
+    ingested_at: datetime, result: LoadResult, exclude: list[int] | None = None, corrections: DataFrame | None = None,
+) -> None:
+    """Rebuild silver alone, from the readings kept by loads and the corrections merged so far."""
+    readings = judged_readings(spark, landing, warehouse, event_dates, contract, exclude)
+    silver = refine.silver_rows(readings, F.lit(ingested_at).cast("timestamp"), contract)
+    if corrections is None:
+        corrections = read_corrections(spark, warehouse)
+    if corrections is not None:
+        silver = apply_corrections(silver, corrections_on(corrections, event_dates), contract, applied_at=ingested_at)
+    result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
+
+
 def rebuild_silver_and_gold(
     spark: SparkSession,
     landing: Landing,
@@ -156,13 +171,7 @@ def rebuild_silver_and_gold(
     if not event_dates:
         return
     if journal is None or journal.needs("silver"):
-        readings = judged_readings(spark, landing, warehouse, event_dates, contract, exclude)
-        silver = refine.silver_rows(readings, F.lit(ingested_at).cast("timestamp"), contract)
-        if corrections is None:
-            corrections = read_corrections(spark, warehouse)
-        if corrections is not None:
-            silver = apply_corrections(silver, corrections_on(corrections, event_dates), contract, applied_at=ingested_at)
-        result.row_counts["silver"] = replace_partitions(silver, warehouse.silver, event_dates)
+        rebuild_silver(spark, landing, warehouse, event_dates, contract, ingested_at, result, exclude, corrections)
         if journal is not None:
             journal.done("silver")
     _maybe_stop(stop_after, "silver")
@@ -232,6 +241,7 @@ def land_bronze(
         bronze = batch.landed_lines.select(
             "delivery_id", "line_no", "tower_id", "region", "timestamp", "signal_strength", "data_volume_mb",
             "_source_file", batch.ingested_at_column().alias("_ingested_at"), "_run_date",
+            *warehouse.optional_columns,
         )
         result.row_counts["bronze"] = replace_partitions(bronze, warehouse.bronze, batch.run_dates)
         if journal is not None:

@@ -133,7 +133,9 @@ class FeedBatch:
         if self.materialize:
             side, small = sized_broadcast(side, "deliveries-in-scope")
             side = F.broadcast(side) if small else side
-        readings = one_task_per_core(self.landing.readings.select("delivery_id", "line_no", *RAW_FIELDS))
+        readings = one_task_per_core(self.landing.readings.select(
+            "delivery_id", "line_no", *RAW_FIELDS, *self.contract.optional_columns
+        ))
         return readings.join(side, "delivery_id", "inner")
 
     @cached_property
@@ -218,7 +220,7 @@ class FeedBatch:
     def flagged(self) -> DataFrame:
         """Valid rows of accepted deliveries with ``z`` and ``is_volume_anomaly``."""
         valid = self.checked.where("is_valid").select(
-            *rows.valid_projection(), "_source_file"
+            *rows.valid_projection(), *self.contract.optional_columns, "_source_file"
         )
         return chk.flag_volume_anomalies(valid, self.stats, self.contract)
 

@@ -113,16 +113,22 @@ class Warehouse:
 
     Users find the layers as tables such as ``silver.network_metrics``. ``prefix`` stands
     before the database names, to keep several warehouses in one catalog apart.
+    ``optional_columns`` are those of the feed's contract, kept from bronze to silver.
     """
 
     root: str
     prefix: str = ""
+    optional_columns: tuple[str, ...] = ()
 
     @classmethod
     def apart(cls, root: str) -> Warehouse:
         """A warehouse with database names of its own."""
         return cls(root, f"w{os.urandom(6).hex()}_")
 
+    def _with_optional(self, schema: T.StructType) -> T.StructType:
+        added = [T.StructField(name, T.StringType()) for name in self.optional_columns]
+        return T.StructType([*schema.fields[:-1], *added, schema.fields[-1]])
+
     def _layer(self, name: str, database: str, table: str, *others) -> Layer:
         return Layer(name, self._p(database, table), *others[:2], f"{self.prefix}{database}.{table}", *others[2:])
 
@@ -136,7 +142,7 @@ class Warehouse:
 
     @property
     def bronze(self) -> Layer:
-        return self._layer("bronze", "bronze", "network_metrics", "_run_date", BRONZE_SCHEMA,
+        return self._layer("bronze", "bronze", "network_metrics", "_run_date", self._with_optional(BRONZE_SCHEMA),
                            "Delivered lines as text, by the run date that their file names")
 
     @property
@@ -146,7 +152,7 @@ class Warehouse:
 
     @property
     def silver(self) -> Layer:
-        return self._layer("silver", "silver", "network_metrics", "event_date", SILVER_SCHEMA,
+        return self._layer("silver", "silver", "network_metrics", "event_date", self._with_optional(SILVER_SCHEMA),
                            "One typed reading for each tower, region and second")
 
     @property
@@ -168,7 +174,7 @@ class Warehouse:
     @property
     def judged(self) -> Layer:
         """Valid readings, outliers marked, from which silver takes its rows (state for rebuilds)."""
-        return self._layer("judged", "state", "valid_readings", "_run_date", JUDGED_SCHEMA,
+        return self._layer("judged", "state", "valid_readings", "_run_date", self._with_optional(JUDGED_SCHEMA),
                            "Every copy of the valid readings of accepted deliveries")
 
     def reports(self, kind: str) -> str:

@@ -37,5 +37,7 @@ def read_landing_tables(
 ) -> Landing:
     """The manifest and lines of a landing area kept as ``deliveries`` and ``readings`` tables."""
     deliveries = read_table(spark, folder, "deliveries").select(*MANIFEST_COLUMNS)
-    readings = read_table(spark, folder, "readings").select("delivery_id", "line_no", *contract.required_columns)
+    readings = read_table(spark, folder, "readings").select(
+        "delivery_id", "line_no", *contract.required_columns, *contract.optional_columns
+    )
     return Landing(deliveries, readings, contract)
