@@ -3,7 +3,9 @@
 
 import pytest
 
+from feedline.operators.events import validation_events
 from feedline.plans import backfill, feed
+from feedline.plans.feed import FeedBatch
 from landings import FIFTH, FOURTH, good, landing
 
 
@@ -26,3 +28,11 @@ def test_missed_deliveries_are_found_without_writing_their_lines(spark, written)
     missed = backfill.find_unloaded(spark, source, runs)
     assert sorted((r.delivery_id, r.reason, r.valid_rows) for r in missed.collect()) == [(1, "never run", 12), (2, "never run", 12)]
     assert "checked-lines" not in written
+
+
+def test_dataset_checks_share_one_count_of_keys(spark, written):
+    source = landing(spark, [(1, FOURTH, 1)], [*good(1), *good(1, towers=[100]), *good(1, towers=[100, 101], region="East")])
+    found = validation_events(FeedBatch(source), "run", None).where("check IN ('duplicates', 'tower_region_consistency')")
+    details = {r.check: dict(r.details) for r in found.collect()}
+    assert details == {"duplicates": {"duplicate_rows": "1"}, "tower_region_consistency": {"towers_in_multiple_regions": "2"}}
+    assert written.count("key-profile") == 1
