@@ -1,12 +1,20 @@
 """Delivered lines are parsed, written and shuffled no more often than their results need."""
 
+from dataclasses import replace
 
 import pytest
+from pyspark.testing import assertDataFrameEqual
 
+from feedline.contract import TOWER_FEED
 from feedline.operators.events import validation_events
 from feedline.plans import backfill, feed
+from feedline.plans.daily import load_run_dates
 from feedline.plans.feed import FeedBatch
-from landings import FIFTH, FOURTH, good, landing
+from feedline.plans.warehouse import Warehouse, read_layer
+from feedline.sources.landing import Landing
+from feedline.streaming import read_stream_events
+from feedline.streaming.arrivals import process_arrivals
+from landings import FIFTH, FOURTH, NOON_4TH, good, landing
 
 
 @pytest.fixture
@@ -20,6 +28,25 @@ def written(monkeypatch):
 materialize = feed.materialize
 
 
+def test_streamed_lines_are_parsed_on_arrival_alone(spark, tmp_path, written):
+    faulty = [(1, "x1", "North", NOON_4TH, -80, 10)]
+    files = [(1, FOURTH, 1), (2, FIFTH, 2), (3, FOURTH, 9)]
+    source = landing(spark, files, [*good(1), *faulty, *good(2, 1), *good(2), *good(3, towers=range(90, 102)), (3, 7, "East", NOON_4TH, -99, 1)])
+    streamed, whole = Warehouse.apart(f"{tmp_path}/streamed"), Warehouse.apart(f"{tmp_path}/whole")
+    strict = replace(TOWER_FEED, max_rejected_fraction=0.5).with_signal_bounds(-90, -30)
+    for batch_id, (ids, contract) in enumerate([("1, 2", TOWER_FEED), ("3", strict)]):
+        arrived = source.deliveries.where(f"delivery_id IN ({ids})")
+        process_arrivals(arrived, batch_id, source.readings, streamed, contract)
+        # The second part comes under other settings, so what the first one left is judged again.
+        assert batch_id or "checked-lines" not in written
+    load_run_dates(spark, Landing(source.deliveries, source.readings, strict), whole)
+    for layer in ("bronze", "quarantine", "silver", "gold_daily"):
+        tables = [read_layer(spark, getattr(warehouse, layer)) for warehouse in (streamed, whole)]
+        assertDataFrameEqual(*(table.drop("_ingested_at") for table in tables))
+    checked = read_stream_events(spark, streamed).where("check = 'row_checks' AND status IN ('PASS', 'WARN')")
+    assert sorted((r.delivery_id, r.details["rejected_rows"]) for r in checked.collect()) == [(1, "1"), (2, "0"), (3, "1")]
+
+
 def test_missed_deliveries_are_found_without_writing_their_lines(spark, written):
     source = landing(spark, [(1, FOURTH, 1), (2, FIFTH, 2)], [*good(1), *good(2, 1)])
     runs = spark.createDataFrame(
