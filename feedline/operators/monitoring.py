@@ -100,7 +100,8 @@ def tower_outages(silver: DataFrame, minutes: float = 60, as_of: str = "2024-04-
     A tower still silent at ``as_of`` has a null ``next_seen``. Gaps are sought within
     each day of a tower and then between its days, so a busy tower is spread over tasks.
     """
-    times = silver.select("tower_id", "event_date", "event_ts").distinct()
+    # Both parts below need the times by tower and day, so they are brought together once for the two.
+    times = silver.select("tower_id", "event_date", "event_ts").repartition("tower_id", "event_date").distinct()
     within = Window.partitionBy("tower_id", "event_date").orderBy("event_ts")
     between = Window.partitionBy("tower_id").orderBy("event_date")
     days = times.groupBy("tower_id", "event_date").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
