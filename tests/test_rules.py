@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.contract import TOWER_FEED
+from feedline.functions import parsing
 from feedline.operators import rows
 
 
 def _typed(spark, values, kind):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     fn = {"int": "parse_int", "long": "parse_long", "double": "parse_double"}[kind]
-    from feedline.functions import parsing
-
     return [r[0] for r in df.select(getattr(parsing, fn)("v")).collect()]
 
 
@@ -30,6 +29,14 @@ def test_double_parsing(spark):
     assert got[7:] == [None] * 7
 
 
+def test_only_the_ends_of_numbers_are_searched(spark):
+    odd = ["\t1", "1\t", " 1\x1f", "\x7f1", "1\x7f ", "1,", "/1", "1:", "+", "0x1p3", "0X1P3", "1f", "\u0661"]
+    for kind in ("int", "long", "double"):
+        assert _typed(spark, odd, kind) == [None] * len(odd)
+        plan = spark.createDataFrame([("1",)], "v string").select(getattr(parsing, f"parse_{kind}")("v"))
+        assert "translate" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _reasons(spark, data, contract=TOWER_FEED):
     schema = "delivery_id bigint, line_no int, tower_id string, region string, timestamp string, signal_strength string, data_volume_mb string"
     df = spark.createDataFrame(data, schema)
