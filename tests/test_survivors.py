@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from feedline.operators import refine
+from feedline.operators import gold, refine
 
 COLUMNS = (
     "tower_id int, region string, unix_timestamp long, signal_strength double, data_volume_mb double, "
@@ -47,3 +47,14 @@ def test_readings_are_moved_before_they_are_sorted(copies):
     assert "REPARTITION_BY_COL" in plan
     # Without crowded keys, nothing is sorted and collapsed ahead of the move.
     assert "LeftSemi" not in plan
+
+
+@pytest.mark.parametrize("report", [
+    gold.hourly_signal_heatmap,
+])
+def test_signal_reports_sort_no_reading_before_it_is_moved(copies, report):
+    silver = refine.silver_rows(copies.withColumn("is_volume_anomaly", F.lit(False)), F.lit(None).cast("timestamp"))
+    found = report(silver)
+    plan = final_plan(found)
+    assert "REPARTITION_BY_COL" in plan and "LeftSemi" not in plan
+    assert {row.region for row in found.collect()} == {"North", "East"}
