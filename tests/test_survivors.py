@@ -51,6 +51,7 @@ def test_readings_are_moved_before_they_are_sorted(copies):
 
 @pytest.mark.parametrize("report", [
     gold.hourly_signal_heatmap,
+    lambda silver: gold.degraded_signal_hours(gold.region_hourly_metrics(silver), -70.0),
 ])
 def test_signal_reports_sort_no_reading_before_it_is_moved(copies, report):
     silver = refine.silver_rows(copies.withColumn("is_volume_anomaly", F.lit(False)), F.lit(None).cast("timestamp"))
