@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: strict parsing, names, exact rounding."""
 
-from feedline.functions.exact import exact_decimal, mean_half_away, sum_half_away
+from feedline.functions.exact import exact_decimal, exact_sum, mean_half_away, sum_half_away
 from feedline.functions.parsing import (
     base_name,
     epoch_to_timestamp,
@@ -16,6 +16,7 @@ __all__ = [
     "base_name",
     "epoch_to_timestamp",
     "exact_decimal",
+    "exact_sum",
     "folder_of",
     "mean_half_away",
     "parse_double",

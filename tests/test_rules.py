@@ -98,3 +98,14 @@ def test_exact_rounding(spark):
     assert out[1] == (1.01, 1.01)
     assert out[2] == (-84.35, -84.35)
     assert out[3] == (0.25, 0.13)
+
+
+def test_exact_sums_equal_the_sums_of_decimals(spark):
+    from feedline.functions import exact_decimal, exact_sum
+
+    values = [0.1, -80.3, 1e5, 99999.9999, 99999.99995, 1 / 3, 1e-7, 123456789.123456, -0.0, 1e14 + 0.5]
+    rows = [(n, v) for n, v in enumerate(values)] + [(10, v) for v in values] + [(11, 0.1), (11, 0.2), (12, None)]
+    sums = spark.createDataFrame(rows, "n int, v double").groupBy("n").agg(
+        F.sum(exact_decimal("v", 12)).alias("decimals"), exact_sum("v", 12).alias("found")
+    ).collect()
+    assert len(sums) == 13 and all(row.decimals == row.found for row in sums)

@@ -59,3 +59,16 @@ def test_signal_reports_sort_no_reading_before_it_is_moved(copies, report):
     plan = final_plan(found)
     assert "REPARTITION_BY_COL" in plan and "LeftSemi" not in plan
     assert {row.region for row in found.collect()} == {"North", "East"}
+
+
+def test_tasks_with_one_date_each_choose_the_same_survivors(spark, copies):
+    later = copies.withColumn("unix_timestamp", F.col("unix_timestamp") + 86_400 * F.pmod("tower_id", F.lit(3)))
+    rows = later.withColumns({"is_volume_anomaly": F.lit(False), "event_date": refine.event_time_columns()[1]})
+    tasks, shares = refine.share_out(dict(map(tuple, rows.groupBy("event_date").count().collect())), 10)
+    assert [(first, n) for _, first, n in shares] == [(0, 1), (1, 5), (6, 2)] and tasks == 8
+    never = F.lit(None).cast("timestamp")
+    table = spark.createDataFrame(shares, "event_date date, first_task int, date_tasks int")
+    placed = refine.silver_rows(rows, never, tasks=tasks, shares=table)
+    assertDataFrameEqual(placed, refine.silver_rows(rows, never))
+    per_task = placed.groupBy(F.spark_partition_id()).agg(F.count_distinct("event_date")).collect()
+    assert {row[1] for row in per_task} == {1}
