@@ -1,12 +1,15 @@
 """Which copy of a reading survives, and how its copies are brought together."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from feedline.operators import gold, refine
+from feedline.plans import feed
+from landings import FIFTH, FOURTH, good, landing
 
 COLUMNS = (
     "tower_id int, region string, unix_timestamp long, signal_strength double, data_volume_mb double, "
@@ -61,6 +64,15 @@ def test_signal_reports_sort_no_reading_before_it_is_moved(copies, report):
     assert {row.region for row in found.collect()} == {"North", "East"}
 
 
+def test_more_lines_get_more_tasks(spark, monkeypatch):
+    source = landing(spark, [(1, FOURTH, 1), (2, FIFTH, 2)], [*good(1), *good(2, 1)])
+    monkeypatch.setattr(feed, "rows_per_task", lambda spark, rows: 5)
+    silver = feed.FeedBatch(source).silver
+    plan = final_plan(gold.hourly_signal_heatmap(silver))
+    assert re.search(r"hashpartitioning\(tower_id[^)]*, 5\), REPARTITION_BY_NUM", plan)
+    assert silver.count() == 24
+
+
 def test_tasks_with_one_date_each_choose_the_same_survivors(spark, copies):
     later = copies.withColumn("unix_timestamp", F.col("unix_timestamp") + 86_400 * F.pmod("tower_id", F.lit(3)))
     rows = later.withColumns({"is_volume_anomaly": F.lit(False), "event_date": refine.event_time_columns()[1]})
